@@ -17,7 +17,15 @@ def message_text(value: Column) -> Column:
 
 
 CORRUPT_FIELD = "_corrupt"
-_PARSE_SCHEMA = T.StructType(schemas.BAR_MESSAGE.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+QUOTED_TIME_FIELD = "_quoted_time"
+# Every field is read as text, so only JSON that is not an object lands in
+# the corrupt-record column (a typed field would also flag type mismatches).
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.StringType()) for f in schemas.BAR_MESSAGE.fields]
+    + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# ``@timestamp`` written as a JSON string (a quoted number) is not a time.
+_QUOTED_TIME_REGEX = r'"@timestamp"\s*:\s*"'
+
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
@@ -28,12 +36,14 @@ def parse_bar_message(text: Column) -> Column:
     column in a later ``select``: Spark then keeps one JSON parse per message
     instead of one per extracted field.
     """
-    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return F.struct(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("j"),
+                    text.rlike(_QUOTED_TIME_REGEX).alias(QUOTED_TIME_FIELD))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed text was a JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+    j = parsed.getField("j")
+    return j.isNotNull() & j.getField(CORRUPT_FIELD).isNull()
 
 
 def decoded_fields(parsed: Column) -> dict[str, Column]:
@@ -47,11 +57,12 @@ def decoded_fields(parsed: Column) -> dict[str, Column]:
     obj = is_json_object(parsed)
 
     def field(name: str) -> Column:
-        return F.when(obj, parsed.getField(name))
+        return F.when(obj, parsed.getField("j").getField(name))
 
+    numeric_time = F.when(~parsed.getField(QUOTED_TIME_FIELD), field("@timestamp").try_cast("double"))
     return {
         "symbol": field("symbol"),
-        "bar_ts": epoch_to_timestamp(field("@timestamp")),
+        "bar_ts": epoch_to_timestamp(numeric_time),
         "open": text_to_double(field("open")),
         "high": text_to_double(field("high")),
         "low": text_to_double(field("low")),
