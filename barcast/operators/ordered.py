@@ -57,38 +57,41 @@ def neighbour_value(df: DataFrame, keys: Sequence[str], chunk: Column,
 
 
 def nearest_known(df: DataFrame, keys: Sequence[str], chunk: Column, position: str,
-                  value: str, prefix: str) -> DataFrame:
-    """Add ``{prefix}_prev_pos/_prev_val`` and ``{prefix}_next_pos/_next_val``:
-    the nearest rows of the same key before and after each row (by the
-    unique numeric ``position``) whose ``value`` is not null."""
+                  values: Sequence[str]) -> DataFrame:
+    """For each column ``v`` in ``values`` add ``_v_prev_pos/_v_prev_val``
+    and ``_v_next_pos/_v_next_val``: the nearest rows of the same key before
+    and after each row (by the unique numeric ``position``) whose ``v`` is
+    not null. All columns share one window pass, one per-chunk summary and
+    one join."""
     keys = list(keys)
-    known = F.when(F.col(value).isNotNull(), F.struct(F.col(position).alias("p"), F.col(value).alias("v")))
-    staged = df.withColumn("_chunk", chunk).withColumn("_known", known)
+    staged = df.withColumn("_chunk", chunk)
     w = Window.partitionBy(*keys, "_chunk").orderBy(position)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     after = w.rowsBetween(1, Window.unboundedFollowing)
-    staged = (staged
-              .withColumn("_pin", F.last("_known", ignorenulls=True).over(before))
-              .withColumn("_nin", F.first("_known", ignorenulls=True).over(after)))
-    per_chunk = (staged.groupBy(*keys, "_chunk")
-                 .agg(F.max_by("_known", F.when(F.col("_known").isNotNull(), F.col(position))).alias("_last"),
-                      F.min_by("_known", F.when(F.col("_known").isNotNull(), F.col(position))).alias("_first")))
     cw = Window.partitionBy(*keys).orderBy("_chunk")
-    per_chunk = (per_chunk
-                 .withColumn("_pcarry", F.last("_last", ignorenulls=True)
-                             .over(cw.rowsBetween(Window.unboundedPreceding, -1)))
-                 .withColumn("_ncarry", F.first("_first", ignorenulls=True)
-                             .over(cw.rowsBetween(1, Window.unboundedFollowing)))
-                 .select(*keys, "_chunk", "_pcarry", "_ncarry"))
+    summaries, carries, finals = [], [], []
+    for v in values:
+        known = F.when(F.col(v).isNotNull(), F.struct(F.col(position).alias("p"), F.col(v).alias("v")))
+        staged = (staged.withColumn(f"_k_{v}", known)
+                  .withColumn(f"_pin_{v}", F.last(f"_k_{v}", ignorenulls=True).over(before))
+                  .withColumn(f"_nin_{v}", F.first(f"_k_{v}", ignorenulls=True).over(after)))
+        order = F.when(F.col(f"_k_{v}").isNotNull(), F.col(position))
+        summaries += [F.max_by(f"_k_{v}", order).alias(f"_last_{v}"),
+                      F.min_by(f"_k_{v}", order).alias(f"_first_{v}")]
+        carries += [F.last(f"_last_{v}", ignorenulls=True)
+                    .over(cw.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_pc_{v}"),
+                    F.first(f"_first_{v}", ignorenulls=True)
+                    .over(cw.rowsBetween(1, Window.unboundedFollowing)).alias(f"_nc_{v}")]
+    per_chunk = staged.groupBy(*keys, "_chunk").agg(*summaries).select(*keys, "_chunk", *carries)
     joined = staged.join(maybe_broadcast(per_chunk), [*keys, "_chunk"], "left")
-    prev = F.coalesce(F.col("_pin"), F.col("_pcarry"))
-    nxt = F.coalesce(F.col("_nin"), F.col("_ncarry"))
-    return (joined
-            .withColumn(f"{prefix}_prev_pos", prev.getField("p"))
-            .withColumn(f"{prefix}_prev_val", prev.getField("v"))
-            .withColumn(f"{prefix}_next_pos", nxt.getField("p"))
-            .withColumn(f"{prefix}_next_val", nxt.getField("v"))
-            .drop("_chunk", "_known", "_pin", "_nin", "_pcarry", "_ncarry"))
+    for v in values:
+        prev = F.coalesce(F.col(f"_pin_{v}"), F.col(f"_pc_{v}"))
+        nxt = F.coalesce(F.col(f"_nin_{v}"), F.col(f"_nc_{v}"))
+        joined = joined.withColumns({
+            f"_{v}_prev_pos": prev.getField("p"), f"_{v}_prev_val": prev.getField("v"),
+            f"_{v}_next_pos": nxt.getField("p"), f"_{v}_next_val": nxt.getField("v")})
+        finals += [f"_k_{v}", f"_pin_{v}", f"_nin_{v}", f"_pc_{v}", f"_nc_{v}"]
+    return joined.drop("_chunk", *finals)
 
 
 def running_max_before(df: DataFrame, order_col: str, value: str, out: str,

@@ -108,25 +108,27 @@ def fill_empty_buckets(typed: DataFrame, t0: dt.datetime, t1: dt.datetime) -> Da
     return spine.join(values, ["symbol", "minute"], "left").select("symbol", "minute", "real", "predicted")
 
 
-def _interpolated(df: DataFrame, name: str) -> DataFrame:
-    pos = F.unix_seconds(F.col("minute"))
-    staged = df.withColumn("_pos", pos)
-    staged = nearest_known(staged, ["symbol"], day_index(F.col("minute")), "_pos", name, f"_{name}")
+def _filled(name: str) -> tuple[Column, Column]:
     p_pos, p_val = F.col(f"_{name}_prev_pos"), F.col(f"_{name}_prev_val")
     n_pos, n_val = F.col(f"_{name}_next_pos"), F.col(f"_{name}_next_val")
     gap = F.col(name).isNull() & p_val.isNotNull() & n_val.isNotNull()
     line = p_val + (n_val - p_val) * (F.col("_pos") - p_pos) / (n_pos - p_pos)
-    return (staged.withColumn(f"{name}_filled", gap)
-            .withColumn(name, F.when(gap, line).otherwise(F.col(name)))
-            .drop("_pos", f"_{name}_prev_pos", f"_{name}_prev_val", f"_{name}_next_pos", f"_{name}_next_val"))
+    return F.when(gap, line).otherwise(F.col(name)), gap
 
 
 def interpolate_gaps(filled: DataFrame) -> DataFrame:
     """Fill null minutes of ``real`` and ``predicted`` separately by the
     straight line, by time, between the nearest known minutes before and
-    after; leading and trailing nulls stay. Flags mark filled values."""
-    out = _interpolated(_interpolated(filled, "real"), "predicted")
-    return out.select("symbol", "minute", "real", "predicted", "real_filled", "predicted_filled")
+    after; leading and trailing nulls stay. Flags mark filled values.
+
+    The neighbour search runs per (symbol, day) with a carry across days,
+    for both series in one pass."""
+    staged = filled.withColumn("_pos", F.unix_seconds(F.col("minute")))
+    near = nearest_known(staged, ["symbol"], day_index(F.col("minute")), "_pos", ["real", "predicted"])
+    real, real_gap = _filled("real")
+    predicted, predicted_gap = _filled("predicted")
+    return near.select("symbol", "minute", real.alias("real"), predicted.alias("predicted"),
+                       real_gap.alias("real_filled"), predicted_gap.alias("predicted_filled"))
 
 
 def series_bounds(filled: DataFrame) -> DataFrame:

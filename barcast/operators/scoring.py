@@ -111,7 +111,14 @@ def forecast_documents(bars: DataFrame, models: DataFrame, locations: DataFrame,
     The alignment runs before the location fan-out so the self-join handles
     bars, not bars times locations.
     """
-    scored = score_by_symbol(bars, models, id_col)
+    return documents_from_scored(score_by_symbol(bars, models, id_col), locations, id_col, step,
+                                 processed_at)
+
+
+def documents_from_scored(scored: DataFrame, locations: DataFrame, id_col: str = "msg_id",
+                          step: dt.timedelta = BAR_INTERVAL,
+                          processed_at: Column | None = None) -> DataFrame:
+    """Scored bars -> aligned with the earlier forecast -> located -> documents."""
     aligned = align_previous_forecast(scored, step, id_col)
     located = attach_locations(aligned, locations)
     return to_documents(located, processed_at)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,31 +44,46 @@ def _run_time() -> dt.datetime:
     return now.replace(microsecond=now.microsecond // 1000 * 1000)
 
 
-def write_documents(spark: SparkSession, docs_of, documents_path: str | None) -> DataFrame:
+def write_documents(spark: SparkSession, docs_of, documents_path: str | None,
+                    reused: DataFrame | None = None) -> DataFrame:
     """Append the documents of one run and return exactly those documents.
 
     ``docs_of(processed_at)`` builds the documents with one fixed processing
     time for the run; the appended rows are read back by that time, so the
     result comes from the written table rather than a recomputation.
+    ``reused`` (the scored bars, read by both sides of the alignment
+    self-join) is persisted for the write, so the messages are decoded and
+    scored once; lost cached blocks are recomputed from lineage.
     """
     documents_path = documents_path or f"{new_run_dir(spark, 'documents')}/stocks"
     processed = _run_time()
     docs = docs_of(F.lit(processed).cast("timestamp"))
-    append_documents(docs, documents_path)
+    if reused is not None:
+        reused.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_documents(docs, documents_path)
+    finally:
+        if reused is not None:
+            reused.unpersist()
     stamp = spark.range(1).select(doc_time_text(F.lit(processed).cast("timestamp"))).first()[0]
     return read_documents(spark, documents_path).where(F.col("processing_timestamp") == stamp)
 
 
+def _documents_of_bars(spark: SparkSession, tables_dir: str, bars: DataFrame, id_col: str,
+                       documents_path: str | None) -> DataFrame:
+    scored = scoring.score_by_symbol(bars, latest_models(spark, tables_dir), id_col)
+    locations = read_locations(spark, tables_dir)
+    return write_documents(
+        spark, lambda at: scoring.documents_from_scored(scored, locations, id_col, processed_at=at),
+        documents_path, reused=scored)
+
+
 def forecast_documents(spark: SparkSession, tables_dir: str,
                        documents_path: str | None = None) -> DataFrame:
     """Bar messages to forecast documents: score, pair with the forecast made
     one bar earlier, fan out to locations, append to the document table."""
     decoded = bar_topic.decode_bar_messages(spark, tables_dir)
-    models = latest_models(spark, tables_dir)
-    locations = read_locations(spark, tables_dir)
-    return write_documents(
-        spark, lambda at: scoring.forecast_documents(decoded, models, locations, processed_at=at),
-        documents_path)
+    return _documents_of_bars(spark, tables_dir, decoded, "msg_id", documents_path)
 
 
 def forecast_from_bar_table(spark: SparkSession, tables_dir: str,
@@ -76,11 +92,7 @@ def forecast_from_bar_table(spark: SparkSession, tables_dir: str,
     """Forecast documents from the merged bar table: one final version per
     bar instead of every raw message."""
     merged = bar_topic.upsert_bar_table(spark, tables_dir, bar_table_path)
-    models = latest_models(spark, tables_dir)
-    locations = read_locations(spark, tables_dir)
-    return write_documents(
-        spark, lambda at: scoring.forecast_documents(merged, models, locations, processed_at=at),
-        documents_path)
+    return _documents_of_bars(spark, tables_dir, merged, "msg_id", documents_path)
 
 
 def feed_forecast_documents(spark: SparkSession, tables_dir: str,
@@ -95,11 +107,7 @@ def feed_forecast_documents(spark: SparkSession, tables_dir: str,
     topic_path = topic_path or f"{new_run_dir(spark, 'feed-topic')}/bar_topic"
     ingest_feed_batches(spark, tables_dir, topic_path)
     decoded = decode_bar_messages(spark.read.parquet(topic_path).select("msg_id", "published_at", "value"))
-    models = latest_models(spark, tables_dir)
-    locations = read_locations(spark, tables_dir)
-    return write_documents(
-        spark, lambda at: scoring.forecast_documents(decoded, models, locations, processed_at=at),
-        documents_path)
+    return _documents_of_bars(spark, tables_dir, decoded, "msg_id", documents_path)
 
 
 def backfill_forecast_documents(spark: SparkSession, tables_dir: str,
@@ -109,9 +117,4 @@ def backfill_forecast_documents(spark: SparkSession, tables_dir: str,
 
     typed = parse_history_csv(spark, tables_dir).where(F.col("time_s").isNotNull())
     bars = typed.withColumn("bar_ts", F.timestamp_seconds("time_s"))
-    models = latest_models(spark, tables_dir)
-    locations = read_locations(spark, tables_dir)
-    return write_documents(
-        spark, lambda at: scoring.forecast_documents(bars, models, locations, id_col="line_id",
-                                                     processed_at=at),
-        documents_path)
+    return _documents_of_bars(spark, tables_dir, bars, "line_id", documents_path)
