@@ -18,8 +18,15 @@ from pyspark.sql import functions as F
 from barcast.sources.broadcast import maybe_broadcast
 
 
-def _order_struct(order: Sequence[Column]) -> Column:
-    return F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)])
+def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with non-null keys and chunk. Stating this filter up front keeps
+    the windowed rows and their per-chunk summary on one identical exchange
+    (the optimizer would otherwise infer it for the join side only, and the
+    shuffle could not be reused)."""
+    cond = F.col("_chunk").isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return df.where(cond)
 
 
 def neighbour_value(df: DataFrame, keys: Sequence[str], chunk: Column,
@@ -29,31 +36,32 @@ def neighbour_value(df: DataFrame, keys: Sequence[str], chunk: Column,
     in ``order``, across chunk boundaries and gaps.
 
     ``order`` must be a total order within a key (end it with a unique
-    column), and ``chunk`` must be non-decreasing in that order.
+    column), and ``chunk`` must be non-decreasing in that order. Rows with a
+    null key or chunk are left out. The input is scanned and shuffled once:
+    the per-chunk summary is taken from the windowed rows (each chunk's last
+    or first row), so it shares their exchange.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     keys = list(keys)
-    staged = df.withColumn("_chunk", chunk).withColumn("_val", value)
     within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    first_row = F.row_number().over(within) == 1
+    last_row = F.lead(F.lit(1)).over(within).isNull()
+    staged = _keyed(df.withColumn("_chunk", chunk), keys).withColumn("_val", value)
     if direction == "previous":
-        staged = (staged.withColumn("_near", F.lag("_val").over(within))
-                  .withColumn("_edge", F.row_number().over(within) == 1))
-        edge_val = F.max_by("_val", _order_struct(order))
-        carry = F.lag("_edge_val")
+        staged = staged.withColumns({"_near": F.lag("_val").over(within),
+                                     "_edge": first_row, "_give": last_row})
+        carry = F.lag("_val")
     else:
-        rev = Window.partitionBy(*keys, "_chunk").orderBy(*[o.desc() for o in order])
-        staged = (staged.withColumn("_near", F.lead("_val").over(within))
-                  .withColumn("_edge", F.row_number().over(rev) == 1))
-        edge_val = F.min_by("_val", _order_struct(order))
-        carry = F.lead("_edge_val")
-    summary = (df.withColumn("_chunk", chunk).withColumn("_val", value)
-               .groupBy(*keys, "_chunk").agg(edge_val.alias("_edge_val"))
+        staged = staged.withColumns({"_near": F.lead("_val").over(within),
+                                     "_edge": last_row, "_give": first_row})
+        carry = F.lead("_val")
+    summary = (staged.where(F.col("_give")).select(*keys, "_chunk", "_val")
                .withColumn("_carry", carry.over(Window.partitionBy(*keys).orderBy("_chunk")))
                .select(*keys, "_chunk", "_carry"))
     joined = staged.join(maybe_broadcast(summary), [*keys, "_chunk"], "left")
     return (joined.withColumn(out, F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_near")))
-            .drop("_chunk", "_val", "_near", "_edge", "_carry"))
+            .drop("_chunk", "_val", "_near", "_edge", "_give", "_carry"))
 
 
 def nearest_known(df: DataFrame, keys: Sequence[str], chunk: Column, position: str,
@@ -62,9 +70,9 @@ def nearest_known(df: DataFrame, keys: Sequence[str], chunk: Column, position: s
     and ``_v_next_pos/_v_next_val``: the nearest rows of the same key before
     and after each row (by the unique numeric ``position``) whose ``v`` is
     not null. All columns share one window pass, one per-chunk summary and
-    one join."""
+    one join. Rows with a null key or chunk are left out."""
     keys = list(keys)
-    staged = df.withColumn("_chunk", chunk)
+    staged = _keyed(df.withColumn("_chunk", chunk), keys)
     w = Window.partitionBy(*keys, "_chunk").orderBy(position)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     after = w.rowsBetween(1, Window.unboundedFollowing)
