@@ -73,23 +73,28 @@ def nearest_known(df: DataFrame, keys: Sequence[str], chunk: Column, position: s
     one join. Rows with a null key or chunk are left out."""
     keys = list(keys)
     staged = _keyed(df.withColumn("_chunk", chunk), keys)
-    w = Window.partitionBy(*keys, "_chunk").orderBy(position)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # Both searches use frames that grow from the partition start (computed
+    # incrementally); a frame reaching to the partition end would be
+    # re-aggregated for every row.
+    before = (Window.partitionBy(*keys, "_chunk").orderBy(position)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    after = (Window.partitionBy(*keys, "_chunk").orderBy(F.col(position).desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     cw = Window.partitionBy(*keys).orderBy("_chunk")
+    cw_desc = Window.partitionBy(*keys).orderBy(F.col("_chunk").desc())
     summaries, carries, finals = [], [], []
     for v in values:
         known = F.when(F.col(v).isNotNull(), F.struct(F.col(position).alias("p"), F.col(v).alias("v")))
         staged = (staged.withColumn(f"_k_{v}", known)
                   .withColumn(f"_pin_{v}", F.last(f"_k_{v}", ignorenulls=True).over(before))
-                  .withColumn(f"_nin_{v}", F.first(f"_k_{v}", ignorenulls=True).over(after)))
+                  .withColumn(f"_nin_{v}", F.last(f"_k_{v}", ignorenulls=True).over(after)))
         order = F.when(F.col(f"_k_{v}").isNotNull(), F.col(position))
         summaries += [F.max_by(f"_k_{v}", order).alias(f"_last_{v}"),
                       F.min_by(f"_k_{v}", order).alias(f"_first_{v}")]
         carries += [F.last(f"_last_{v}", ignorenulls=True)
                     .over(cw.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_pc_{v}"),
-                    F.first(f"_first_{v}", ignorenulls=True)
-                    .over(cw.rowsBetween(1, Window.unboundedFollowing)).alias(f"_nc_{v}")]
+                    F.last(f"_first_{v}", ignorenulls=True)
+                    .over(cw_desc.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_nc_{v}")]
     per_chunk = staged.groupBy(*keys, "_chunk").agg(*summaries).select(*keys, "_chunk", *carries)
     joined = staged.join(maybe_broadcast(per_chunk), [*keys, "_chunk"], "left")
     for v in values:

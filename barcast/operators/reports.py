@@ -143,14 +143,18 @@ def scale_difference(docs: DataFrame) -> DataFrame:
     [max(min, mu - 3 sigma), min(max, mu + 3 sigma)], clamped and inverted;
     0.5 for an empty range, null for a null error.
 
-    The range comes from one global aggregate used as scalar subqueries, so
-    it is computed once and no join is needed.
+    The range comes from one global aggregate (four numbers, fetched once
+    when the plan is built), so the per-document step is a projection with
+    no join.
     """
     d = F.col("difference")
-    stats = docs.agg(F.min(d).alias("_mn"), F.max(d).alias("_mx"),
-                     F.avg(d).alias("_mu"), F.stddev_pop(d).alias("_sd"))
-    lo = stats.select(F.greatest("_mn", F.col("_mu") - 3 * F.col("_sd"))).scalar()
-    hi = stats.select(F.least("_mx", F.col("_mu") + 3 * F.col("_sd"))).scalar()
+    row = docs.agg(F.min(d).alias("mn"), F.max(d).alias("mx"),
+                   F.avg(d).alias("mu"), F.stddev_pop(d).alias("sd")).first()
+    if row["mn"] is None:
+        lo = hi = F.lit(None).cast("double")
+    else:
+        lo = F.lit(max(row["mn"], row["mu"] - 3 * row["sd"]))
+        hi = F.lit(min(row["mx"], row["mu"] + 3 * row["sd"]))
     ratio = (d - lo) / (hi - lo)
     clamped = F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))
     scaled = (F.when(d.isNull(), F.lit(None).cast("double"))
@@ -162,8 +166,7 @@ def scale_difference(docs: DataFrame) -> DataFrame:
 def with_points(docs: DataFrame) -> DataFrame:
     """Add the geohash cell centre (``lat``, ``lon``); invalid geohashes are
     left out."""
-    cell = geo.geohash_cell(F.col("location"))
-    return (docs.withColumn("_cell", cell).where(F.col("_cell").isNotNull())
+    return (geo.with_geohash_cell(docs, "location", "_cell").where(F.col("_cell").isNotNull())
             .withColumn("lat", F.col("_cell.lat")).withColumn("lon", F.col("_cell.lon"))
             .drop("_cell"))
 
@@ -201,11 +204,10 @@ def forecast_error_by_symbol(deduped: DataFrame) -> DataFrame:
 
 def decode_locations(locations: DataFrame) -> DataFrame:
     """Each location row with a symbol, its geohash validity, cell centre and bounds."""
-    cell = geo.geohash_cell(F.col("location"))
-    return (locations.where(F.col("symbol").isNotNull())
-            .select("symbol", "location", geo.geohash_valid(F.col("location")).alias("valid"), cell.alias("_c"))
-            .select("symbol", "location", "valid",
-                    *[F.col(f"_c.{f}").alias(f) for f in ("lat", "lon", "lat_min", "lat_max", "lon_min", "lon_max")]))
+    located = locations.where(F.col("symbol").isNotNull()).select("symbol", "location")
+    return (geo.with_geohash_cell(located, "location", "_c")
+            .select("symbol", "location", geo.geohash_valid(F.col("location")).alias("valid"),
+                    *[F.col(f"_c.{f}").alias(f) for f in geo.CELL_FIELDS]))
 
 
 def assign_map_tile(decoded_locations: DataFrame, zoom: int) -> DataFrame:
