@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from barcast import schemas
 from barcast.functions.messages import encode_bar_message
 from barcast.functions.numbers import text_to_double, text_to_int32
-from barcast.sources.broadcast import maybe_broadcast
 from barcast.functions.times import (bar_time_text, parse_bar_time, time_of_day_slot,
                                      utc_date)
 
@@ -119,10 +118,11 @@ def group_timeline(flat: DataFrame, by_date: bool = False) -> DataFrame:
         F.col("open"), F.col("high"), F.col("low"), F.col("close"), F.col("volume"))
     grouped = timed.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
     records = F.transform("_entries", lambda e: F.struct(*[e.getField(f).alias(f) for f in TIMELINE_RECORD_FIELDS]))
-    # Rank on the small key table only, so no record list moves to one task.
+    # Rank on the small key table only, so no record list moves to one task;
+    # adaptive execution broadcasts the ranks when their measured size allows.
     ranks = (grouped.select(*keys)
              .withColumn("rank", F.row_number().over(Window.orderBy(*keys)).cast("int")))
-    ranked = grouped.join(maybe_broadcast(ranks), keys)
+    ranked = grouped.join(ranks, keys)
     return ranked.select(*keys, "rank", F.size("_entries").cast("long").alias("n_records"),
                          records.alias("records"))
 

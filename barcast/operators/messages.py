@@ -62,7 +62,7 @@ def validate_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def late_arrival_report(decoded: DataFrame, delay_seconds: int = 600,
-                        chunk_size: int = 1_000_000) -> DataFrame:
+                        chunk_size: int = 250_000) -> DataFrame:
     """Lateness of each message's bar time behind the newest bar time
     already published (all symbols), in publish (``msg_id``) order.
 

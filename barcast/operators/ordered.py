@@ -6,6 +6,12 @@ in a single task. These helpers split each key into chunks (days of bar
 time), run the window per ``(key, chunk)``, and carry values across chunk
 boundaries through a small per-chunk summary table (one row per key and
 chunk) whose own window is tiny. Results equal the one-partition window.
+
+The summary is joined back without a broadcast hint: it comes from the big
+input, so counting it up front would run the whole upstream plan twice.
+Adaptive execution measures its shuffle output at run time and broadcasts it
+when it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, else
+keeps a sort-merge join.
 """
 
 from __future__ import annotations
@@ -15,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.sources.broadcast import maybe_broadcast
 
 
 def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,7 +64,7 @@ def neighbour_value(df: DataFrame, keys: Sequence[str], chunk: Column,
     summary = (staged.where(F.col("_give")).select(*keys, "_chunk", "_val")
                .withColumn("_carry", carry.over(Window.partitionBy(*keys).orderBy("_chunk")))
                .select(*keys, "_chunk", "_carry"))
-    joined = staged.join(maybe_broadcast(summary), [*keys, "_chunk"], "left")
+    joined = staged.join(summary, [*keys, "_chunk"], "left")
     return (joined.withColumn(out, F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_near")))
             .drop("_chunk", "_val", "_near", "_edge", "_give", "_carry"))
 
@@ -96,7 +101,7 @@ def nearest_known(df: DataFrame, keys: Sequence[str], chunk: Column, position: s
                     F.last(f"_first_{v}", ignorenulls=True)
                     .over(cw_desc.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_nc_{v}")]
     per_chunk = staged.groupBy(*keys, "_chunk").agg(*summaries).select(*keys, "_chunk", *carries)
-    joined = staged.join(maybe_broadcast(per_chunk), [*keys, "_chunk"], "left")
+    joined = staged.join(per_chunk, [*keys, "_chunk"], "left")
     for v in values:
         prev = F.coalesce(F.col(f"_pin_{v}"), F.col(f"_pc_{v}"))
         nxt = F.coalesce(F.col(f"_nin_{v}"), F.col(f"_nc_{v}"))
@@ -108,7 +113,7 @@ def nearest_known(df: DataFrame, keys: Sequence[str], chunk: Column, position: s
 
 
 def running_max_before(df: DataFrame, order_col: str, value: str, out: str,
-                       chunk_size: int = 1_000_000) -> DataFrame:
+                       chunk_size: int = 250_000) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows with a smaller
     ``order_col`` (a unique long), over the whole table.
 
@@ -125,6 +130,6 @@ def running_max_before(df: DataFrame, order_col: str, value: str, out: str,
     per_chunk = per_chunk.withColumn(
         "_before", F.max("_chunk_max").over(Window.orderBy("_chunk")
                                               .rowsBetween(Window.unboundedPreceding, -1)))
-    joined = staged.join(maybe_broadcast(per_chunk.select("_chunk", "_before")), "_chunk", "left")
+    joined = staged.join(per_chunk.select("_chunk", "_before"), "_chunk", "left")
     return (joined.withColumn(out, F.greatest("_in", "_before"))
             .drop("_chunk", "_in", "_before"))

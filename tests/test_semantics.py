@@ -217,3 +217,36 @@ def test_scale_difference_range_and_ties(spark):
 def test_schemas_are_seven_documents_fields():
     assert schemas.DOCUMENT_COLUMNS == ("symbol", "original_timestamp", "location", "close",
                                          "prediction", "processing_timestamp", "difference")
+
+
+def test_chunked_running_max_equals_brute_force(spark):
+    import random
+    from barcast.operators.ordered import running_max_before
+    rng = random.Random(5)
+    ids = rng.sample(range(1, 400), 120)
+    rows = [(i, ts(rng.randint(0, 500))) for i in ids]
+    df = spark.createDataFrame(rows, "msg_id long, bar_ts timestamp")
+    got = {r.msg_id: r.running_max for r in running_max_before(df, "msg_id", "bar_ts", "running_max",
+                                                              chunk_size=7).collect()}
+    ordered = sorted(rows)
+    expect, best = {}, None
+    for i, t in ordered:
+        expect[i] = best
+        best = t if best is None or t > best else best
+    assert got == expect
+
+
+def test_chunked_labels_equal_one_window(spark):
+    import random
+    from pyspark.sql import Window
+    from barcast.operators.ordered import neighbour_value
+    rng = random.Random(9)
+    rows = [(i, rng.choice(["A", "B", "C"]), rng.randint(0, 40) * 3600 * 6, float(rng.randint(1, 9)))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, symbol string, t long, v double")
+    order = [F.col("t"), F.col("v"), F.col("id")]
+    for direction, fn in (("previous", F.lag), ("next", F.lead)):
+        got = neighbour_value(df, ["symbol"], F.floor(F.col("t") / 86400), order, F.col("v"), "n", direction)
+        expect = df.withColumn("n", fn("v").over(Window.partitionBy("symbol").orderBy(*order)))
+        assert sorted(map(tuple, got.select("id", "n").collect())) == \
+            sorted(map(tuple, expect.select("id", "n").collect()))
