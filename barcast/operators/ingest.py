@@ -56,16 +56,17 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
     The symbol is the requested one, from the file name up to its first
     ``_``; ``Meta Data`` is ignored. Bodies that are not JSON or carry no
-    series (error notes) give no rows. Values stay text.
+    series (error notes) give no rows. Values stay text; ``entry_pos`` is
+    the entry's 0-based position in the series.
     """
     parsed = F.from_json(F.col("body"), schemas.QUOTE_RESPONSE)
     exploded = responses.select(
         "response_id", "fetched_at",
         F.substring_index(F.col("file_name"), "_", 1).alias("symbol"),
-        F.explode(parsed.getField("Time Series (5min)")).alias("bar_time", "v"))
+        F.posexplode(parsed.getField("Time Series (5min)")).alias("entry_pos", "bar_time", "v"))
     v = F.col("v")
     return exploded.select(
-        "response_id", "fetched_at", "symbol",
+        "response_id", "fetched_at", "symbol", "entry_pos",
         parse_bar_time(F.col("bar_time")).alias("bar_ts"),
         *_renamed_values(v))
 

@@ -123,13 +123,16 @@ def running_max_before(df: DataFrame, order_col: str, value: str, out: str,
     summary (one row per range).
     """
     chunk = F.floor(F.col(order_col) / F.lit(chunk_size))
-    staged = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy("_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_in", F.max(value).over(w))
-    per_chunk = staged.groupBy("_chunk").agg(F.max(value).alias("_chunk_max"))
-    per_chunk = per_chunk.withColumn(
-        "_before", F.max("_chunk_max").over(Window.orderBy("_chunk")
-                                              .rowsBetween(Window.unboundedPreceding, -1)))
+    w = Window.partitionBy("_chunk").orderBy(order_col)
+    staged = (df.withColumn("_chunk", chunk).where(F.col("_chunk").isNotNull())
+              .withColumn("_in", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("_tail", F.lead(F.lit(1)).over(w).isNull()))
+    # Each range's maximum comes from its last windowed row, so the summary
+    # shares the rows' shuffle instead of scanning the input again.
+    per_chunk = (staged.where(F.col("_tail"))
+                 .select("_chunk", F.greatest("_in", value).alias("_chunk_max"))
+                 .withColumn("_before", F.max("_chunk_max").over(
+                     Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))))
     joined = staged.join(per_chunk.select("_chunk", "_before"), "_chunk", "left")
     return (joined.withColumn(out, F.greatest("_in", "_before"))
-            .drop("_chunk", "_in", "_before"))
+            .drop("_chunk", "_in", "_before", "_tail"))

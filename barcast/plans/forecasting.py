@@ -8,7 +8,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.times import doc_time_text
 from barcast.operators import scoring
 from barcast.plans import bar_topic
 from barcast.session import new_run_dir
@@ -65,7 +64,7 @@ def write_documents(spark: SparkSession, docs_of, documents_path: str | None,
     finally:
         if reused is not None:
             reused.unpersist()
-    stamp = spark.range(1).select(doc_time_text(F.lit(processed).cast("timestamp"))).first()[0]
+    stamp = processed.strftime("%Y-%m-%dT%H:%M:%S.") + f"{processed.microsecond // 1000:03d}Z"
     return read_documents(spark, documents_path).where(F.col("processing_timestamp") == stamp)
 
 

@@ -20,7 +20,7 @@ from barcast.sources import files, tables
 from barcast.sources.merged import read_merged, write_merged
 
 # Message ids of published records: the batch or response id times this
-# factor plus the record's position, so ids rise in publish order.
+# factor plus the record's position in it, so ids rise in publish order.
 MESSAGE_ID_FACTOR = 1_000_000
 
 
@@ -62,9 +62,7 @@ def ingest_quote_responses(spark: SparkSession, tables_dir: str, topic_path: str
     """Flatten landed API responses to bars and publish them as bar messages."""
     topic_path = topic_path or f"{new_run_dir(spark, 'response-topic')}/bar_topic"
     flat = flatten_responses(spark, tables_dir)
-    ranked = flat.withColumn("_pos", F.unix_seconds("bar_ts") / 60 % MESSAGE_ID_FACTOR)
-    ranked = ranked.withColumn("_pos", F.coalesce(F.col("_pos").cast("long"), F.lit(0)))
-    return _publish(ranked, "response_id", "_pos", topic_path).select(*ingest.FLAT_RESPONSE_COLUMNS)
+    return _publish(flat, "response_id", "entry_pos", topic_path).select(*ingest.FLAT_RESPONSE_COLUMNS)
 
 
 def time_of_day_key(spark: SparkSession, tables_dir: str) -> DataFrame:

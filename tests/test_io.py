@@ -41,3 +41,27 @@ def test_document_table_is_created_once_and_appended(spark, tmp_path):
     assert out.columns == ["symbol", "original_timestamp", "location", "close", "prediction",
                            "processing_timestamp", "difference"]
     assert out.count() == 2
+
+
+def test_landed_responses_read_with_file_names(spark, tmp_path):
+    import json
+    from barcast.operators.ingest import flatten_responses
+    folder = tmp_path / "responses"
+    folder.mkdir()
+    # Made-up API response for the test.
+    body = {"Meta Data": {"2. Symbol": "AAA"},
+            "Time Series (5min)": {"2025-06-02 10:00:00": {"1. open": "1", "2. high": "2", "3. low": "0.5",
+                                                           "4. close": "1.5", "5. volume": "7"}}}
+    (folder / "AAA_20250602T100500_1f.json").write_text(json.dumps(body))
+    (folder / "BBB_20250602T100600_20.json").write_text(json.dumps({"Note": "limit reached"}))
+    landed = files.read_landed_responses(spark, str(folder))
+    assert sorted(r.response_id for r in landed.collect()) == [31, 32]
+    flat = flatten_responses(landed).collect()
+    assert [(r.symbol, r.bar_ts, r.close) for r in flat] == [("AAA", dt.datetime(2025, 6, 2, 10, 0), "1.5")]
+
+
+def test_locations_csv(spark, tmp_path):
+    path = tmp_path / "locations.csv"
+    path.write_text("symbol,location\nAAA,9q9hr\nAAA,9yzvk\nBBB,c23pj\n\n")
+    rows = sorted(tuple(r) for r in files.read_locations_csv(spark, str(path)).collect())
+    assert rows == [("AAA", "9q9hr"), ("AAA", "9yzvk"), ("BBB", "c23pj")]
