@@ -49,8 +49,16 @@ def dedupe_documents(docs: DataFrame) -> DataFrame:
         F.col("_k.difference").alias("difference"), "n_copies")
 
 
+def utc_instant(t: dt.datetime) -> Column:
+    """A timestamp literal; a naive datetime is taken as UTC wall time."""
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    return F.lit(t).cast("timestamp")
+
+
 def in_range(ts: Column, t0: dt.datetime, t1: dt.datetime) -> Column:
-    return ts.between(F.lit(t0).cast("timestamp"), F.lit(t1).cast("timestamp"))
+    """``t0 <= ts <= t1``; naive bounds are taken as UTC."""
+    return ts.between(utc_instant(t0), utc_instant(t1))
 
 
 def filter_time_range(typed: DataFrame, clock: str, t0: dt.datetime, t1: dt.datetime) -> DataFrame:
@@ -85,8 +93,8 @@ def last_value_by_bucket(typed: DataFrame) -> DataFrame:
 def minute_spine(symbols: DataFrame, t0: dt.datetime, t1: dt.datetime) -> DataFrame:
     """Every UTC minute from the minute of t0 to the minute of t1 for each
     symbol row, generated day by day so no single array spans the range."""
-    m0 = minute_start(F.lit(t0).cast("timestamp"))
-    m1 = minute_start(F.lit(t1).cast("timestamp"))
+    m0 = minute_start(utc_instant(t0))
+    m1 = minute_start(utc_instant(t1))
     days = symbols.select(
         "symbol", F.explode(F.sequence(day_index(m0), day_index(m1))).alias("_day"))
     day_start = F.timestamp_seconds(F.col("_day") * 86400)

@@ -2,7 +2,8 @@
 series, the error map and their building blocks.
 
 Time-range parameters default to the whole bar-time extent of the index, so
-the jobs cover every document unless a range is given.
+the jobs cover every document unless a range is given; naive datetimes are
+taken as UTC.
 """
 
 from __future__ import annotations
@@ -32,11 +33,13 @@ def read_document_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extent(typed: DataFrame, clock: str = "bar") -> tuple[dt.datetime, dt.datetime]:
-    """The earliest and latest value of a clock (one small aggregate)."""
+    """The earliest and latest value of a clock (one small aggregate), as
+    UTC-aware datetimes."""
     col = reports.CLOCKS[clock]
     row = typed.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    lo = row["lo"] or dt.datetime(1970, 1, 1)
-    hi = row["hi"] or lo
+    # Collected timestamps are naive wall times of this process's zone.
+    lo = row["lo"].astimezone(dt.timezone.utc) if row["lo"] else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    hi = row["hi"].astimezone(dt.timezone.utc) if row["hi"] else lo
     return lo, hi
 
 

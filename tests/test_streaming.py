@@ -81,3 +81,15 @@ def test_stream_upsert_replay_changes_nothing(spark, tmp_path, tables_root):
     assert out.exceptAll(expect).count() == 0 and expect.exceptAll(out).count() == 0
     replay = jobs.stream_upsert_bars(spark, "unused", table, str(tmp_path / "ckpt2"), topic_path=topic)
     assert replay.exceptAll(expect).count() == 0 and expect.exceptAll(replay).count() == 0
+
+
+def test_stream_join_locations_matches_reference_sql(spark, tables_root):
+    import os
+    from barcast import streaming
+    from tests.compare import diff_rows, duckdb_rows
+    tables_dir = os.path.join(tables_root, "sf0.001")
+    out = jobs.stream_join_locations(spark, tables_dir)
+    with open(os.path.join(os.path.dirname(streaming.__file__), "stream_join_locations.sql")) as fh:
+        cols, expected = duckdb_rows(tables_dir, fh.read())
+    assert out.columns == cols
+    assert diff_rows([tuple(r) for r in out.collect()], expected) == []
