@@ -88,19 +88,30 @@ def attach_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return join_small(rows, locs, "symbol")
 
 
+def document_fields(aligned: DataFrame) -> DataFrame:
+    """Per-bar document fields: the bar time text and the difference (the
+    bar time itself is kept for event-time operators downstream).
+
+    Computed before the location fan-out, so each bar's text is built once
+    rather than once per location."""
+    return aligned.select(
+        "symbol", "bar_ts",
+        doc_time_text(F.col("bar_ts")).alias("original_timestamp"),
+        "close", "prediction",
+        (F.col("prediction") - F.col("close")).alias("difference"))
+
+
 def to_documents(rows: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """The seven-field documents of located, aligned rows.
+    """The seven-field documents of located rows carrying
+    :func:`document_fields`.
 
     ``processed_at`` defaults to the run's current timestamp (one value per
     query or micro-batch); pass a column to fix it.
     """
     processed = processed_at if processed_at is not None else F.current_timestamp()
     return rows.select(
-        "symbol",
-        doc_time_text(F.col("bar_ts")).alias("original_timestamp"),
-        "location", "close", "prediction",
-        doc_time_text(processed).alias("processing_timestamp"),
-        (F.col("prediction") - F.col("close")).alias("difference"))
+        "symbol", "original_timestamp", "location", "close", "prediction",
+        doc_time_text(processed).alias("processing_timestamp"), "difference")
 
 
 def forecast_documents(bars: DataFrame, models: DataFrame, locations: DataFrame,
@@ -120,5 +131,5 @@ def documents_from_scored(scored: DataFrame, locations: DataFrame, id_col: str =
                           processed_at: Column | None = None) -> DataFrame:
     """Scored bars -> aligned with the earlier forecast -> located -> documents."""
     aligned = align_previous_forecast(scored, step, id_col)
-    located = attach_locations(aligned, locations)
+    located = attach_locations(document_fields(aligned), locations)
     return to_documents(located, processed_at)

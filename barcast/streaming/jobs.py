@@ -184,7 +184,7 @@ def _documents_stream(spark, tables_dir, run, decoded, watermark):
     usable = decoded.where(F.col("symbol").isNotNull() & F.col("bar_ts").isNotNull())
     scored = usable.join(models.drop("version"), "symbol").select(
         "msg_id", "symbol", "bar_ts", "close", "model_id", scoring.linear_forecast().alias("forecast"))
-    aligned = align_stream(scored, watermark)
+    aligned = scoring.document_fields(align_stream(scored, watermark))
     located = aligned.join(_static_locations(spark, tables_dir), "symbol")
     return located.withColumn("processed_at", F.current_timestamp())
 
