@@ -43,7 +43,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple(repr(x) if x[0] != "f" else ("f", round(x[1], 6)) for x in row)
+    return tuple((x[0], repr(round(x[1], 6))) if x[0] == "f" else (x[0], repr(x)) for x in row)
 
 
 def _close(a, b, rel: float) -> bool:

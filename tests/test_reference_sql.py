@@ -12,7 +12,9 @@ import barcast.plans
 from tests.compare import diff_rows, duckdb_rows
 
 PLANS_DIR = os.path.dirname(barcast.plans.__file__)
-SQL_NAMES = sorted(f[:-4] for f in os.listdir(PLANS_DIR) if f.endswith(".sql"))
+# SQL stating a job's whole result, named after the job.
+SQL_NAMES = sorted(f[:-4] for f in os.listdir(PLANS_DIR)
+                   if f.endswith(".sql") and f != "forecast_document_fields.sql")
 
 
 def job(name):
@@ -33,3 +35,15 @@ def test_job_matches_reference_sql(spark, tables_root, dataset, name):
     cols, expected = duckdb_rows(tables_dir, sql)
     assert df.columns == cols
     assert diff_rows([tuple(r) for r in df.collect()], expected) == []
+
+
+def test_forecast_documents_match_reference_fields(spark, tables_root):
+    from barcast.plans import forecasting
+    tables_dir = os.path.join(tables_root, "odd")
+    docs = forecasting.forecast_documents(spark, tables_dir)
+    assert docs.select("processing_timestamp").distinct().count() == 1
+    with open(os.path.join(PLANS_DIR, "forecast_document_fields.sql")) as fh:
+        cols, expected = duckdb_rows(tables_dir, fh.read())
+    got = docs.drop("processing_timestamp")
+    assert got.columns == cols
+    assert diff_rows([tuple(r) for r in got.collect()], expected) == []
