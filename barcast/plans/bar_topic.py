@@ -28,11 +28,18 @@ def decode_bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_bar_messages(spark: SparkSession, tables_dir: str,
                           quarantine_path: str | None = None) -> DataFrame:
     """Classify every message; write the defective ones, with their original
-    value and status, to the quarantine table. Returns ``msg_id, status``."""
+    value and status, to the quarantine table. Returns ``msg_id, status``.
+
+    Messages are decoded once: the classification is written partitioned by
+    status, keeping ``value`` only on defective rows, and the quarantine
+    table is copied from the non-ok partitions alone.
+    """
     classified = messages.message_status(read_bar_messages(spark, tables_dir))
     run_dir = new_run_dir(spark, "validate")
     staged = f"{run_dir}/statuses"
-    classified.write.mode("errorifexists").parquet(staged)
+    (classified.select("msg_id", "published_at",
+                       F.when(F.col("status") != "ok", F.col("value")).alias("value"), "status")
+     .write.mode("errorifexists").partitionBy("status").parquet(staged))
     result = spark.read.parquet(staged)
     quarantine_path = quarantine_path or f"{run_dir}/quarantine"
     (result.where(F.col("status") != "ok").select("msg_id", "published_at", "status", "value")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import scoring
 from barcast.plans import bar_topic
-from barcast.session import new_run_dir
+from barcast.session import new_run_dir, shared_dir
 from barcast.sources import tables
 from barcast.sources.documents import append_documents, read_documents
 
@@ -33,8 +33,15 @@ def score_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def align_previous_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each scored bar with the forecast made by its symbol's bar one
-    interval (5 minutes) earlier."""
-    return scoring.align_previous_forecast(score_by_symbol(spark, tables_dir))
+    interval (5 minutes) earlier.
+
+    The scored bars feed both sides of the self-join, so they are
+    checkpointed (written under the shared ``spark.checkpoint.dir``) and the
+    messages are decoded once; the checkpoint also cuts the lineage.
+    """
+    shared_dir(spark)
+    scored = score_by_symbol(spark, tables_dir).checkpoint(eager=True)
+    return scoring.align_previous_forecast(scored)
 
 
 def _run_time() -> dt.datetime:
