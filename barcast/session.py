@@ -20,7 +20,9 @@ def build_session(app_name: str = "barcast", master: str | None = None,
 
     AQE stays on so joins whose small side turns out to be small at run time
     become broadcast joins, skewed shuffle partitions are split, and small
-    shuffle partitions are coalesced.
+    shuffle partitions are coalesced. Streaming state (the alignment join and
+    the minute windows) lives in RocksDB, off the JVM heap, with changelog
+    checkpointing so each micro-batch uploads only what changed.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,7 +33,10 @@ def build_session(app_name: str = "barcast", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
