@@ -19,16 +19,19 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def snapshots(spark: SparkSession, path: str) -> list[int]:
-    """Committed snapshot numbers of the table at ``path``, ascending."""
+def snapshots(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
+    """Snapshot numbers of the table at ``path``, ascending: the committed
+    ones, or with ``committed=False`` every folder, including any left by a
+    merge that failed before committing."""
     fs, root, jvm = _hadoop_fs(spark, path)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if not name.startswith("snapshot="):
+            continue
+        if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
@@ -42,8 +45,9 @@ def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def write_merged(merged: DataFrame, path: str) -> int:
-    """Write ``merged`` as the next snapshot and return its number."""
-    found = snapshots(merged.sparkSession, path)
+    """Write ``merged`` as the next snapshot and return its number. Numbers
+    skip folders of failed merges, which readers never see."""
+    found = snapshots(merged.sparkSession, path, committed=False)
     number = (found[-1] + 1) if found else 1
     merged.write.mode("errorifexists").parquet(f"{path}/snapshot={number}")
     return number

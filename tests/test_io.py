@@ -65,3 +65,16 @@ def test_locations_csv(spark, tmp_path):
     path.write_text("symbol,location\nAAA,9q9hr\nAAA,9yzvk\nBBB,c23pj\n\n")
     rows = sorted(tuple(r) for r in files.read_locations_csv(spark, str(path)).collect())
     assert rows == [("AAA", "9q9hr"), ("AAA", "9yzvk"), ("BBB", "c23pj")]
+
+
+def test_merged_table_skips_uncommitted_snapshots(spark, tmp_path):
+    from barcast import schemas
+    from barcast.sources.merged import read_merged, write_merged
+    path = str(tmp_path / "bars")
+    rows = spark.createDataFrame([("A", dt.datetime(2025, 6, 2, 10, 0), 1, dt.datetime(2025, 6, 2, 10, 1),
+                                   1.0, 1.0, 1.0, 1.0, 5)], schemas.BAR_TABLE)
+    assert write_merged(rows, path) == 1
+    (tmp_path / "bars" / "snapshot=2").mkdir()  # a merge that died before committing
+    assert read_merged(spark, path, schemas.BAR_TABLE).count() == 1
+    assert write_merged(rows.union(rows), path) == 3
+    assert read_merged(spark, path, schemas.BAR_TABLE).count() == 2

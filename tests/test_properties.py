@@ -4,9 +4,7 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from barcast.functions import geo
 from barcast.operators import reports
 
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
