@@ -18,12 +18,16 @@ MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
 
-def parse_bar_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` read as UTC; null unless the text has exactly
-    that shape (one space, two-digit fields) and is a valid calendar time."""
-    return F.when(
+def parse_bar_time(text: Column, source_tz: str = "UTC") -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` read as wall time of ``source_tz`` (UTC by
+    default, the convention of the bar feeds); null unless the text has
+    exactly that shape (one space, two-digit fields) and is a valid calendar
+    time. Another zone, such as ``US/Eastern`` for exchange wall times,
+    converts to the true instant."""
+    as_utc = F.when(
         text.rlike(BAR_TIME_REGEX),
         F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssZ")))
+    return as_utc if source_tz == "UTC" else F.to_utc_timestamp(as_utc, source_tz)
 
 
 def parse_doc_time(text: Column) -> Column:

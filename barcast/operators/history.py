@@ -13,14 +13,15 @@ PRICES = ("open", "high", "low", "close")
 EXAMPLE_COLUMNS = ("line_id", "symbol", "time_s", "open", "high", "low", "close", "label")
 
 
-def type_history(lines: DataFrame) -> DataFrame:
+def type_history(lines: DataFrame, source_tz: str = "UTC") -> DataFrame:
     """History CSV lines with the fixed typed schema: the symbol from the
-    file name, the time as whole UTC epoch seconds (null unless exactly
-    ``yyyy-MM-dd HH:mm:ss`` and valid), prices as doubles, volume as int32."""
+    file name, the time as whole epoch seconds (null unless exactly
+    ``yyyy-MM-dd HH:mm:ss`` and valid; read as wall time of ``source_tz``),
+    prices as doubles, volume as int32."""
     return lines.select(
         "line_id",
         F.regexp_replace(F.col("file_name"), r"_history\.csv$", "").alias("symbol"),
-        F.unix_seconds(parse_bar_time(F.col("time"))).alias("time_s"),
+        F.unix_seconds(parse_bar_time(F.col("time"), source_tz)).alias("time_s"),
         *[text_to_double(F.col(c)).alias(c) for c in PRICES],
         text_to_int32(F.col("volume")).alias("volume"))
 

@@ -25,13 +25,14 @@ def _renamed_values(record: F.Column) -> list[F.Column]:
     return [record.getField(src).alias(dst) for src, dst in zip(schemas.QUOTE_FIELDS, schemas.BAR_FIELDS)]
 
 
-def unpack_feed_batches(feeds: DataFrame) -> DataFrame:
+def unpack_feed_batches(feeds: DataFrame, source_tz: str = "UTC") -> DataFrame:
     """One row per record of each body that is a JSON array of objects.
 
     ``record_pos`` is the 0-based position; the numbered fields are renamed
     to bare names and kept as text; ``bar_ts`` is the event time when it is
     exactly ``yyyy-MM-dd HH:mm:ss`` (records whose time does not parse keep a
-    null time). Reposted batches give their records again.
+    null time; ``source_tz`` names the zone of the event-time text).
+    Reposted batches give their records again.
     """
     records = F.from_json(F.col("body"), schemas.FEED_BODY)
     exploded = feeds.select("batch_id", F.posexplode(records).alias("record_pos", "r"))
@@ -40,7 +41,7 @@ def unpack_feed_batches(feeds: DataFrame) -> DataFrame:
         "batch_id", F.col("record_pos").cast("int").alias("record_pos"),
         r.getField("symbol").alias("symbol"),
         r.getField("event_time").alias("event_time"),
-        parse_bar_time(r.getField("event_time")).alias("bar_ts"),
+        parse_bar_time(r.getField("event_time"), source_tz).alias("bar_ts"),
         *_renamed_values(r))
 
 
@@ -51,13 +52,14 @@ def extract_event_time(records: DataFrame) -> DataFrame:
                           parse_bar_time(F.col("event_time")).isNotNull().alias("ok"))
 
 
-def flatten_responses(responses: DataFrame) -> DataFrame:
+def flatten_responses(responses: DataFrame, source_tz: str = "UTC") -> DataFrame:
     """One row per entry of each response's ``Time Series (5min)`` object.
 
     The symbol is the requested one, from the file name up to its first
     ``_``; ``Meta Data`` is ignored. Bodies that are not JSON or carry no
     series (error notes) give no rows. Values stay text; ``entry_pos`` is
-    the entry's 0-based position in the series.
+    the entry's 0-based position in the series; ``source_tz`` names the
+    zone of the bar-time keys.
     """
     parsed = F.from_json(F.col("body"), schemas.QUOTE_RESPONSE)
     exploded = responses.select(
@@ -67,7 +69,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     v = F.col("v")
     return exploded.select(
         "response_id", "fetched_at", "symbol", "entry_pos",
-        parse_bar_time(F.col("bar_time")).alias("bar_ts"),
+        parse_bar_time(F.col("bar_time"), source_tz).alias("bar_ts"),
         *_renamed_values(v))
 
 

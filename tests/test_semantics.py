@@ -249,3 +249,12 @@ def test_chunked_labels_equal_one_window(spark):
         expect = df.withColumn("n", fn("v").over(Window.partitionBy("symbol").orderBy(*order)))
         assert sorted(map(tuple, got.select("id", "n").collect())) == \
             sorted(map(tuple, expect.select("id", "n").collect()))
+
+
+def test_source_time_zone_converts_exchange_wall_time(spark):
+    from barcast.functions.times import parse_bar_time
+    df = spark.createDataFrame([("2025-06-09 09:30:00",), ("2025-01-09 09:30:00",), ("bad",)], "t string")
+    out = [r.ts for r in df.select(parse_bar_time(F.col("t"), "US/Eastern").alias("ts")).collect()]
+    assert out == [dt.datetime(2025, 6, 9, 13, 30), dt.datetime(2025, 1, 9, 14, 30), None]
+    utc = [r.ts for r in df.select(parse_bar_time(F.col("t")).alias("ts")).collect()]
+    assert utc[0] == dt.datetime(2025, 6, 9, 9, 30)
