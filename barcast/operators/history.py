@@ -38,9 +38,9 @@ def label_examples(typed: DataFrame, label: str = "previous", id_col: str = "lin
                    time_col: str = "time_s", tie_columns=("open", "high", "low", "close", "volume")) -> DataFrame:
     """Training examples: features open, high, low, close and a label.
 
-    ``label="previous"`` labels each row with the previous row's close, as the
-    original training job computes it; ``"next"`` with the next row's close,
-    the forecasting target. Rows are ordered per symbol by time, then the
+    ``label="previous"`` labels each row with the previous row's close (the
+    look-back label existing models were trained with); ``"next"`` with the
+    next row's close, the forecasting target. Rows are ordered per symbol by time, then the
     tie columns (nulls first), then ``id_col``; labels cross time gaps. The
     row without a neighbour is dropped.
 

@@ -26,8 +26,9 @@ def parse_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Examples labelled with the previous bar's close, as the original
-    training job computes it (a look-back label, not a forecast target)."""
+    """Examples labelled with the previous bar's close: a look-back label,
+    not a forecast target, kept so models trained that way can be rebuilt
+    and compared."""
     return history.label_examples(parse_history_csv(spark, tables_dir), "previous") \
         .select(*history.EXAMPLE_COLUMNS)
 
