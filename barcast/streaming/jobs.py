@@ -34,20 +34,35 @@ class StreamRun:
         self.checkpoint = checkpoint or f"{base}/checkpoint"
 
 
-def _run(writer, trigger: dict | None) -> None:
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+def _run(writer, trigger: dict | None, state_partitions: int | None = None) -> None:
+    """Start and wait. ``state_partitions`` fixes the number of state (and
+    shuffle) partitions of a new query; it is recorded in the checkpoint at
+    the first start and kept on restarts, so choose it for the data the
+    stream will grow to. The session setting is restored once the query has
+    started (a running query works on its own copy of the session)."""
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    if state_partitions:
+        spark = SparkSession.getActiveSession()
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+    else:
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def _file_sink(df: DataFrame, run: StreamRun, trigger: dict | None, partition_by=None,
-               output_mode: str = "append") -> None:
+               output_mode: str = "append", state_partitions: int | None = None) -> None:
     writer = (df.writeStream.format("parquet").outputMode(output_mode)
               .option("path", run.sink).option("checkpointLocation", run.checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    _run(writer, trigger)
+    _run(writer, trigger, state_partitions)
 
 
 def _static_models(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
@@ -159,24 +174,26 @@ def align_stream(scored: DataFrame, watermark: str = WATERMARK,
 def stream_align_forecast(spark: SparkSession, tables_dir: str, sink: str | None = None,
                           checkpoint: str | None = None, topic_path: str | None = None,
                           max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                          watermark: str = WATERMARK) -> DataFrame:
+                          watermark: str = WATERMARK,
+                          state_partitions: int | None = None) -> DataFrame:
     """The previous-forecast pairing on the bar stream (watermarked join)."""
     run = StreamRun(spark, "align", sink, checkpoint)
     scored = _scored_stream(spark, tables_dir, run, topic_path, max_files_per_trigger)
-    _file_sink(align_stream(scored, watermark), run, trigger)
+    _file_sink(align_stream(scored, watermark), run, trigger, state_partitions=state_partitions)
     return spark.read.parquet(run.sink)
 
 
 def stream_drop_late(spark: SparkSession, tables_dir: str, sink: str | None = None,
                      checkpoint: str | None = None, topic_path: str | None = None,
                      max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                     watermark: str = WATERMARK) -> DataFrame:
+                     watermark: str = WATERMARK,
+                     state_partitions: int | None = None) -> DataFrame:
     """The aligned stream with bars behind the event-time watermark dropped
     on both join sides; returns the rows that got through. The number of
     dropped rows is reported by the query's progress
     (``numRowsDroppedByWatermark``)."""
     return stream_align_forecast(spark, tables_dir, sink, checkpoint, topic_path,
-                                 max_files_per_trigger, trigger, watermark)
+                                 max_files_per_trigger, trigger, watermark, state_partitions)
 
 
 def _documents_stream(spark, tables_dir, run, decoded, watermark):
@@ -196,20 +213,22 @@ def _as_documents(located: DataFrame) -> DataFrame:
 def stream_forecast_documents(spark: SparkSession, tables_dir: str, sink: str | None = None,
                               checkpoint: str | None = None, topic_path: str | None = None,
                               max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                              watermark: str = WATERMARK) -> DataFrame:
+                              watermark: str = WATERMARK,
+                              state_partitions: int | None = None) -> DataFrame:
     """The forecast job on the bar topic as a stream: decode, score, align
     with a watermark on both sides, add locations, append documents."""
     run = StreamRun(spark, "documents", sink, checkpoint)
     decoded = messages.decode_bar_messages(_topic(spark, tables_dir, topic_path, max_files_per_trigger))
     docs = _as_documents(_documents_stream(spark, tables_dir, run, decoded, watermark))
-    _file_sink(docs, run, trigger)
+    _file_sink(docs, run, trigger, state_partitions=state_partitions)
     return spark.read.schema(schemas.DOCUMENT).parquet(run.sink)
 
 
 def stream_minute_series(spark: SparkSession, tables_dir: str, sink: str | None = None,
                          checkpoint: str | None = None, topic_path: str | None = None,
                          max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                         watermark: str = WATERMARK) -> DataFrame:
+                         watermark: str = WATERMARK,
+                         state_partitions: int | None = None) -> DataFrame:
     """Per-minute latest real and predicted values kept current as aligned
     documents stream in: one-minute tumbling windows of bar time, emitted
     when the watermark closes them."""
@@ -222,7 +241,7 @@ def stream_minute_series(spark: SparkSession, tables_dir: str, sink: str | None
     series = (located.groupBy("symbol", F.window("bar_ts", "1 minute"))
               .agg(real.alias("real"), predicted.alias("predicted"))
               .select("symbol", F.col("window.start").alias("minute"), "real", "predicted"))
-    _file_sink(series, run, trigger)
+    _file_sink(series, run, trigger, state_partitions=state_partitions)
     return spark.read.parquet(run.sink)
 
 
@@ -249,7 +268,8 @@ def stream_ingest_feeds(spark: SparkSession, tables_dir: str, sink: str | None =
 def stream_feed_to_documents(spark: SparkSession, tables_dir: str, sink: str | None = None,
                              checkpoint: str | None = None, feeds_path: str | None = None,
                              max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                             watermark: str = WATERMARK) -> DataFrame:
+                             watermark: str = WATERMARK,
+                             state_partitions: int | None = None) -> DataFrame:
     """The deployed chain: collector batches to bar messages (one query, a
     topic folder), then the streaming forecast job on that topic."""
     base = new_run_dir(spark, "stream-feed-documents")
@@ -258,7 +278,7 @@ def stream_feed_to_documents(spark: SparkSession, tables_dir: str, sink: str | N
                         feeds_path, max_files_per_trigger, trigger)
     return stream_forecast_documents(spark, tables_dir, sink or f"{base}/documents",
                                      f"{base}/checkpoint-documents", topic, max_files_per_trigger,
-                                     trigger, watermark)
+                                     trigger, watermark, state_partitions)
 
 
 def stream_upsert_bars(spark: SparkSession, tables_dir: str, table_path: str | None = None,

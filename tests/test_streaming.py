@@ -93,3 +93,32 @@ def test_stream_join_locations_matches_reference_sql(spark, tables_root):
         cols, expected = duckdb_rows(tables_dir, fh.read())
     assert out.columns == cols
     assert diff_rows([tuple(r) for r in out.collect()], expected) == []
+
+
+def test_minute_series_takes_the_last_processed_revision(spark, tmp_path, model_tables):
+    topic, sink, ckpt = str(tmp_path / "topic"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    runs = [[message(1, 0, 100.0)],
+            [message(2, 0, 105.0), message(3, 5, 110.0)],
+            [message(4, 120, 200.0)]]
+    out = None
+    for rows in runs:
+        land(spark, topic, rows)
+        out = jobs.stream_minute_series(spark, model_tables, sink, ckpt, topic_path=topic)
+    got = {r.minute: (r.real, r.predicted) for r in out.collect()}
+    # The model forecasts close + 1; the 10:05 bar pairs with both 10:00 versions.
+    assert got[at(0)] == (105.0, None)
+    assert got[at(5)] == (110.0, 106.0)
+    assert at(120) not in got
+
+
+def test_state_partitions_apply_to_the_query_only(spark, tmp_path, model_tables):
+    topic = str(tmp_path / "topic")
+    land(spark, topic, [message(1, 0, 100.0), message(2, 5, 101.0), message(3, 60, 102.0)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = jobs.stream_align_forecast(spark, model_tables, str(tmp_path / "sink"), str(tmp_path / "ckpt"),
+                                     topic_path=topic, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert {r.bar_ts: r.prediction for r in out.collect()} == {at(0): None, at(5): 101.0}
+    import os
+    parts = [n for n in os.listdir(tmp_path / "ckpt" / "state" / "0") if n.isdigit()]
+    assert sorted(parts) == ["0", "1", "2"]
