@@ -78,6 +78,24 @@ def _static_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maybe_broadcast(locs.where(F.col("symbol").isNotNull()))
 
 
+def read_bar_table_stream(spark: SparkSession, bars_path: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """The decoded bar table written by :func:`stream_decode_bars`, as a
+    stream. Downstream streams that use the bars more than once (both sides
+    of the alignment join) read these columns instead of parsing the topic's
+    JSON again."""
+    reader = spark.readStream.schema(schemas.DECODED_BAR)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(bars_path)
+
+
+def _decoded(spark, tables_dir, topic_path, max_files_per_trigger, bars_path=None):
+    if bars_path:
+        return read_bar_table_stream(spark, bars_path, max_files_per_trigger)
+    return messages.decode_bar_messages(_topic(spark, tables_dir, topic_path, max_files_per_trigger))
+
+
 def _topic(spark, tables_dir, topic_path, max_files_per_trigger):
     return read_bar_topic(spark, topic_path or tables.table_path(tables_dir, tables.BAR_MESSAGES),
                           max_files_per_trigger=max_files_per_trigger)
@@ -214,11 +232,16 @@ def stream_forecast_documents(spark: SparkSession, tables_dir: str, sink: str |
                               checkpoint: str | None = None, topic_path: str | None = None,
                               max_files_per_trigger: int | None = None, trigger: dict | None = None,
                               watermark: str = WATERMARK,
-                              state_partitions: int | None = None) -> DataFrame:
+                              state_partitions: int | None = None,
+                              bars_path: str | None = None) -> DataFrame:
     """The forecast job on the bar topic as a stream: decode, score, align
-    with a watermark on both sides, add locations, append documents."""
+    with a watermark on both sides, add locations, append documents.
+
+    With ``bars_path`` the stream reads the decoded bar table written by
+    :func:`stream_decode_bars` instead of the topic, so the JSON is parsed
+    once upstream rather than once per join side."""
     run = StreamRun(spark, "documents", sink, checkpoint)
-    decoded = messages.decode_bar_messages(_topic(spark, tables_dir, topic_path, max_files_per_trigger))
+    decoded = _decoded(spark, tables_dir, topic_path, max_files_per_trigger, bars_path)
     docs = _as_documents(_documents_stream(spark, tables_dir, run, decoded, watermark))
     _file_sink(docs, run, trigger, state_partitions=state_partitions)
     return spark.read.schema(schemas.DOCUMENT).parquet(run.sink)
@@ -228,12 +251,13 @@ def stream_minute_series(spark: SparkSession, tables_dir: str, sink: str | None
                          checkpoint: str | None = None, topic_path: str | None = None,
                          max_files_per_trigger: int | None = None, trigger: dict | None = None,
                          watermark: str = WATERMARK,
-                         state_partitions: int | None = None) -> DataFrame:
+                         state_partitions: int | None = None,
+                         bars_path: str | None = None) -> DataFrame:
     """Per-minute latest real and predicted values kept current as aligned
     documents stream in: one-minute tumbling windows of bar time, emitted
     when the watermark closes them."""
     run = StreamRun(spark, "minute-series", sink, checkpoint)
-    decoded = messages.decode_bar_messages(_topic(spark, tables_dir, topic_path, max_files_per_trigger))
+    decoded = _decoded(spark, tables_dir, topic_path, max_files_per_trigger, bars_path)
     located = _documents_stream(spark, tables_dir, run, decoded, watermark)
     real = F.max(F.struct("processed_at", "bar_ts", "close")).getField("close")
     predicted = F.max(F.when(F.col("prediction").isNotNull(),

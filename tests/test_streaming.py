@@ -122,3 +122,17 @@ def test_state_partitions_apply_to_the_query_only(spark, tmp_path, model_tables)
     import os
     parts = [n for n in os.listdir(tmp_path / "ckpt" / "state" / "0") if n.isdigit()]
     assert sorted(parts) == ["0", "1", "2"]
+
+
+def test_forecast_stream_from_decoded_bar_table(spark, tmp_path, tables_root):
+    import os
+    tables_dir = os.path.join(tables_root, "sf0.001")
+    bars = str(tmp_path / "bars")
+    jobs.stream_decode_bars(spark, tables_dir, bars, str(tmp_path / "ckpt-bars"))
+    from_topic = jobs.stream_forecast_documents(spark, tables_dir, str(tmp_path / "a"), str(tmp_path / "ca"))
+    from_bars = jobs.stream_forecast_documents(spark, tables_dir, str(tmp_path / "b"), str(tmp_path / "cb"),
+                                               bars_path=bars)
+    left = from_topic.drop("processing_timestamp")
+    right = from_bars.drop("processing_timestamp")
+    assert left.count() == right.count() > 0
+    assert left.exceptAll(right).count() == 0
