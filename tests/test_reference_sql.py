@@ -13,8 +13,8 @@ from tests.compare import diff_rows, duckdb_rows
 
 PLANS_DIR = os.path.dirname(barcast.plans.__file__)
 # SQL stating a job's whole result, named after the job.
-SQL_NAMES = sorted(f[:-4] for f in os.listdir(PLANS_DIR)
-                   if f.endswith(".sql") and f != "forecast_document_fields.sql")
+FIELD_SQL = ("forecast_document_fields.sql", "feed_document_fields.sql", "backfill_document_fields.sql")
+SQL_NAMES = sorted(f[:-4] for f in os.listdir(PLANS_DIR) if f.endswith(".sql") and f not in FIELD_SQL)
 
 
 def job(name):
@@ -37,12 +37,16 @@ def test_job_matches_reference_sql(spark, tables_root, dataset, name):
     assert diff_rows([tuple(r) for r in df.collect()], expected) == []
 
 
-def test_forecast_documents_match_reference_fields(spark, tables_root):
-    from barcast.plans import forecasting
+@pytest.mark.parametrize("name, sql_file", [
+    ("forecast_documents", "forecast_document_fields.sql"),
+    ("feed_forecast_documents", "feed_document_fields.sql"),
+    ("backfill_forecast_documents", "backfill_document_fields.sql"),
+])
+def test_documents_match_reference_fields(spark, tables_root, name, sql_file):
     tables_dir = os.path.join(tables_root, "odd")
-    docs = forecasting.forecast_documents(spark, tables_dir)
+    docs = job(name)(spark, tables_dir)
     assert docs.select("processing_timestamp").distinct().count() == 1
-    with open(os.path.join(PLANS_DIR, "forecast_document_fields.sql")) as fh:
+    with open(os.path.join(PLANS_DIR, sql_file)) as fh:
         cols, expected = duckdb_rows(tables_dir, fh.read())
     got = docs.drop("processing_timestamp")
     assert got.columns == cols
