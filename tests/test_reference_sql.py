@@ -13,7 +13,8 @@ from tests.compare import diff_rows, duckdb_rows
 
 PLANS_DIR = os.path.dirname(barcast.plans.__file__)
 # SQL stating a job's whole result, named after the job.
-FIELD_SQL = ("forecast_document_fields.sql", "feed_document_fields.sql", "backfill_document_fields.sql")
+FIELD_SQL = ("forecast_document_fields.sql", "feed_document_fields.sql", "backfill_document_fields.sql",
+             "bar_table_document_fields.sql")
 SQL_NAMES = sorted(f[:-4] for f in os.listdir(PLANS_DIR) if f.endswith(".sql") and f not in FIELD_SQL)
 
 
@@ -41,6 +42,7 @@ def test_job_matches_reference_sql(spark, tables_root, dataset, name):
     ("forecast_documents", "forecast_document_fields.sql"),
     ("feed_forecast_documents", "feed_document_fields.sql"),
     ("backfill_forecast_documents", "backfill_document_fields.sql"),
+    ("forecast_from_bar_table", "bar_table_document_fields.sql"),
 ])
 def test_documents_match_reference_fields(spark, tables_root, name, sql_file):
     tables_dir = os.path.join(tables_root, "odd")
