@@ -136,3 +136,19 @@ def test_forecast_stream_from_decoded_bar_table(spark, tmp_path, tables_root):
     right = from_bars.drop("processing_timestamp")
     assert left.count() == right.count() > 0
     assert left.exceptAll(right).count() == 0
+
+
+def test_forecast_stream_equals_batch_but_for_bars_inside_the_watermark(spark, tmp_path, tables_root):
+    import os
+    from barcast.plans import forecasting
+    tables_dir = os.path.join(tables_root, "sf0.001")
+    streamed = jobs.stream_forecast_documents(spark, tables_dir, str(tmp_path / "s"), str(tmp_path / "c"))
+    batch = forecasting.forecast_documents(spark, tables_dir, str(tmp_path / "b"))
+    s = streamed.drop("processing_timestamp")
+    b = batch.drop("processing_timestamp")
+    assert s.exceptAll(b).count() == 0
+    held = b.exceptAll(s)
+    newest = b.agg(F.max("original_timestamp")).first()[0]
+    limit = (dt.datetime.strptime(newest, "%Y-%m-%dT%H:%M:%S.%fZ") - dt.timedelta(minutes=10)) \
+        .strftime("%Y-%m-%dT%H:%M:%S.000Z")
+    assert held.where(F.col("prediction").isNotNull() | (F.col("original_timestamp") < limit)).count() == 0
