@@ -258,3 +258,16 @@ def test_source_time_zone_converts_exchange_wall_time(spark):
     assert out == [dt.datetime(2025, 6, 9, 13, 30), dt.datetime(2025, 1, 9, 14, 30), None]
     utc = [r.ts for r in df.select(parse_bar_time(F.col("t")).alias("ts")).collect()]
     assert utc[0] == dt.datetime(2025, 6, 9, 9, 30)
+
+
+def test_hot_copies_are_split_without_changing_pairs(spark):
+    # Made-up copies: 40 republishes of one bar at 10:00 and 3 bars at 10:05.
+    rows = [(i, "A", ts(0), float(i)) for i in range(40)] + [(100 + i, "A", ts(5), 1.0) for i in range(3)] \
+        + [(200, "B", ts(5), 2.0)]
+    scored = spark.createDataFrame(rows, "msg_id long, symbol string, bar_ts timestamp, forecast double") \
+        .withColumn("close", F.col("forecast"))
+    plain = scoring.align_previous_forecast(scored)
+    salted = scoring.align_previous_forecast(scored, hot_key_rows=5, salts=4)
+    expect = sorted(map(tuple, plain.collect()))
+    assert len(expect) == 40 + 3 * 40 + 1
+    assert sorted(map(tuple, salted.collect())) == expect
