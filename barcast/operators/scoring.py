@@ -66,11 +66,13 @@ def score_by_symbol(bars: DataFrame, models: DataFrame, id_col: str = "msg_id")
 # its pairs are spread over SALTS tasks instead of one.
 HOT_KEY_ROWS = 1_000_000
 SALTS = 32
+# Share of the earlier side sampled to find hot keys.
+HOT_SAMPLE = 0.01
 
 
 def align_previous_forecast(scored: DataFrame, step: dt.timedelta = BAR_INTERVAL,
                             id_col: str = "msg_id", hot_key_rows: int = HOT_KEY_ROWS,
-                            salts: int = SALTS) -> DataFrame:
+                            salts: int = SALTS, hot_sample: float = HOT_SAMPLE) -> DataFrame:
     """Pair every scored bar with the forecast of each bar of its symbol
     exactly ``step`` earlier (left outer equi-join on symbol and shifted
     time). Gaps give null; m bars at t and n at t - step give m x n rows.
@@ -83,6 +85,9 @@ def align_previous_forecast(scored: DataFrame, step: dt.timedelta = BAR_INTERVAL
     join whose earlier side is spread over ``salts`` salts and whose current
     side is replicated once per salt. Hot keys always have a match, so the
     inner join loses no null rows; all other keys keep the left outer join.
+    Hot keys are found on a ``hot_sample`` sample of the earlier side, so
+    finding them shuffles only that share; which branch a key takes affects
+    only speed, never the pairs.
     """
     earlier = scored.select(
         F.col("symbol").alias("_p_symbol"),
@@ -91,8 +96,10 @@ def align_previous_forecast(scored: DataFrame, step: dt.timedelta = BAR_INTERVAL
         F.col("forecast").alias("prediction"))
     out_cols = [id_col, "symbol", "bar_ts", "close", f"prev_{id_col}", "prediction"]
     cond = (F.col("symbol") == F.col("_p_symbol")) & (F.col("bar_ts") == F.col("_p_ts"))
-    hot = (earlier.groupBy(F.col("_p_symbol").alias("_h_symbol"), F.col("_p_ts").alias("_h_ts"))
-           .count().where(F.col("count") > hot_key_rows).select("_h_symbol", "_h_ts", F.lit(True).alias("_hot")))
+    sampled = earlier if hot_sample >= 1 else earlier.sample(fraction=hot_sample, seed=17)
+    hot = (sampled.groupBy(F.col("_p_symbol").alias("_h_symbol"), F.col("_p_ts").alias("_h_ts"))
+           .count().where(F.col("count") > F.lit(hot_key_rows * min(hot_sample, 1.0)))
+           .select("_h_symbol", "_h_ts", F.lit(True).alias("_hot")))
     hot = F.broadcast(hot)
     left = (scored.join(hot, (F.col("symbol") == F.col("_h_symbol")) & (F.col("bar_ts") == F.col("_h_ts")), "left")
             .select(*scored.columns, F.coalesce("_hot", F.lit(False)).alias("_hot")))

@@ -267,7 +267,7 @@ def test_hot_copies_are_split_without_changing_pairs(spark):
     scored = spark.createDataFrame(rows, "msg_id long, symbol string, bar_ts timestamp, forecast double") \
         .withColumn("close", F.col("forecast"))
     plain = scoring.align_previous_forecast(scored)
-    salted = scoring.align_previous_forecast(scored, hot_key_rows=5, salts=4)
+    salted = scoring.align_previous_forecast(scored, hot_key_rows=5, salts=4, hot_sample=1.0)
     expect = sorted(map(tuple, plain.collect()))
     assert len(expect) == 40 + 3 * 40 + 1
     assert sorted(map(tuple, salted.collect())) == expect
