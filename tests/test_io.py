@@ -78,3 +78,28 @@ def test_merged_table_skips_uncommitted_snapshots(spark, tmp_path):
     assert read_merged(spark, path, schemas.BAR_TABLE).count() == 1
     assert write_merged(rows.union(rows), path) == 3
     assert read_merged(spark, path, schemas.BAR_TABLE).count() == 2
+
+
+def test_history_csv_files_named_by_symbol(spark, tmp_path):
+    folder = tmp_path / "slices"
+    folder.mkdir()
+    (folder / "AAA_history.csv").write_text(
+        "time,open,high,low,close,volume\n2025-06-02 10:05:00,1,2,0.5,1.5,10\n2025-06-02 10:00:00,x,2,1,1,\n")
+    (folder / "BBB_history.csv").write_text("time,open,high,low,close,volume\nn/a,3,3,3,3,3000000000\n")
+    typed = type_history(files.read_history_csv(spark, str(folder)).withColumn("line_id", F.lit(1)))
+    rows = sorted((r.symbol, r.time_s, r.open, r.volume) for r in typed.collect())
+    assert rows == [("AAA", 1748858400, None, None), ("AAA", 1748858700, 1.0, 10), ("BBB", None, 3.0, None)]
+
+
+def test_validation_quarantines_original_values(spark, tmp_path, tables_root):
+    import os
+    from barcast.plans import bar_topic
+    tables_dir = os.path.join(tables_root, "odd")
+    quarantine = str(tmp_path / "quarantine")
+    statuses = bar_topic.validate_bar_messages(spark, tables_dir, quarantine_path=quarantine)
+    held = spark.read.parquet(quarantine)
+    bad = statuses.where("status != 'ok'")
+    assert held.count() == bad.count() > 0
+    original = spark.read.parquet(os.path.join(tables_dir, "bar_messages.parquet")).select("msg_id", "value")
+    assert held.select("msg_id", "value").exceptAll(original).count() == 0
+    assert held.select("msg_id", "status").exceptAll(bad).count() == 0
