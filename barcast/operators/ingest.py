@@ -123,13 +123,32 @@ def group_timeline(flat: DataFrame, by_date: bool = False) -> DataFrame:
     records = F.transform("_entries", lambda e: F.struct(*[e.getField(f).alias(f) for f in TIMELINE_RECORD_FIELDS]))
     # Rank on the small key table only, so no record list moves to one task;
     # adaptive execution broadcasts the ranks when their measured size allows.
-    ranks = (grouped.select(*keys)
-             .withColumn("rank", F.row_number().over(Window.orderBy(*keys)).cast("int")))
+    ranks = _ascending_ranks(grouped.select(*keys), keys)
     ranked = grouped.join(ranks, keys)
     return ranked.select(*keys, "rank", F.size("_entries").cast("long").alias("n_records"),
                          records.alias("records"))
 
 
+def _ascending_ranks(key_table: DataFrame, keys: list[str]) -> DataFrame:
+    """1-based position of each distinct key in ascending key order.
+
+    Slots alone (at most 1,440) are ranked in one window. Keyed by date and
+    slot, slots are ranked within each date and offset by the number of keys
+    on earlier dates, taken from a per-date table (one row per date), so no
+    window spans every key.
+    """
+    if len(keys) == 1:
+        return key_table.withColumn("rank", F.row_number().over(Window.orderBy(*keys)).cast("int"))
+    outer, inner = keys[0], keys[1:]
+    within = key_table.withColumn("_r", F.row_number().over(Window.partitionBy(outer).orderBy(*inner)))
+    offsets = (key_table.groupBy(outer).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(
+                   Window.orderBy(outer).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select(outer, "_before"))
+    return (within.join(offsets, outer)
+            .select(*keys, (F.col("_r") + F.col("_before")).cast("int").alias("rank")))
+
+
 def history_rows(flat: DataFrame) -> DataFrame:
     """Rows of the history CSV layout for API bars with a bar time: the time
     as ``yyyy-MM-dd HH:mm:ss`` and the five values as their original text."""
