@@ -34,12 +34,14 @@ def _publish(rows: DataFrame, id_col: str, pos_col: str, topic_path: str) -> Dat
     return rows.sparkSession.read.parquet(topic_path)
 
 
-def ingest_feed_batches(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
+def ingest_feed_batches(spark: SparkSession, tables_dir: str, topic_path: str | None = None,
+                        source_tz: str = "UTC") -> DataFrame:
     """Unpack posted record batches, rename the numbered fields, parse the
-    event time and publish one bar message per record."""
+    event time (wall time of ``source_tz``) and publish one bar message per
+    record."""
     topic_path = topic_path or f"{new_run_dir(spark, 'feed-topic')}/bar_topic"
     feeds = tables.read_table(spark, tables_dir, tables.QUOTE_FEEDS).select("batch_id", "body")
-    records = ingest.unpack_feed_batches(feeds)
+    records = ingest.unpack_feed_batches(feeds, source_tz)
     return _publish(records, "batch_id", "record_pos", topic_path).select(*ingest.FEED_COLUMNS)
 
 
@@ -54,14 +56,16 @@ def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("response_id", "file_name", "fetched_at", "body")
 
 
-def flatten_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.flatten_responses(read_responses(spark, tables_dir))
+def flatten_responses(spark: SparkSession, tables_dir: str, source_tz: str = "UTC") -> DataFrame:
+    return ingest.flatten_responses(read_responses(spark, tables_dir), source_tz)
 
 
-def ingest_quote_responses(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
-    """Flatten landed API responses to bars and publish them as bar messages."""
+def ingest_quote_responses(spark: SparkSession, tables_dir: str, topic_path: str | None = None,
+                           source_tz: str = "UTC") -> DataFrame:
+    """Flatten landed API responses to bars (bar times as wall time of
+    ``source_tz``) and publish them as bar messages."""
     topic_path = topic_path or f"{new_run_dir(spark, 'response-topic')}/bar_topic"
-    flat = flatten_responses(spark, tables_dir)
+    flat = flatten_responses(spark, tables_dir, source_tz)
     return _publish(flat, "response_id", "entry_pos", topic_path).select(*ingest.FLAT_RESPONSE_COLUMNS)
 
 

@@ -19,10 +19,11 @@ DEFAULT_SEED = 42
 FEATURES = schemas.FEATURES
 
 
-def parse_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History lines typed with the fixed schema; repeated lines stay."""
+def parse_history_csv(spark: SparkSession, tables_dir: str, source_tz: str = "UTC") -> DataFrame:
+    """History lines typed with the fixed schema (times as wall time of
+    ``source_tz``); repeated lines stay."""
     lines = tables.read_table(spark, tables_dir, tables.PRICE_HISTORY)
-    return history.type_history(lines)
+    return history.type_history(lines, source_tz)
 
 
 def label_previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
