@@ -64,6 +64,13 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = _configured_checkpoint_dir(spark)
     if base:
+        try:
+            context_dir = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            context_dir = None
+        if not context_dir:
+            # DataFrame.checkpoint() needs the context's folder too.
+            spark.sparkContext.setCheckpointDir(base)
         return base.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
