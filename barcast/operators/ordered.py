@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with non-null keys and chunk. Stating this filter up front keeps
     the windowed rows and their per-chunk summary on one identical exchange
