@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm import byte_bpe, packing
+from barcast.llm import byte_bpe, packing, quality, secrets, toxicity
+from barcast.llm.labelled import held_out
 from barcast.llm.vocabularies import vocabulary_path
 from barcast.sources.tables import read_table
 
@@ -55,3 +56,45 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     return packing.pack(pieces, groups).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn a toxicity grammar from part of the labels and score every
+    document; ``held_out`` marks documents whose labels weren't used."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = toxicity.train(documents, read_table(spark, tables_dir, "labels"))
+    return _scores(toxicity.score(documents.select("doc_id", "text"), model), 0.5)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn which passages make a document good from part of the labels and
+    score every document; ``held_out`` marks those whose labels weren't used."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = quality.train(documents, read_table(spark, tables_dir, "labels"))
+    return _scores(quality.score(documents.select("doc_id", "text"), model), 0.3)
+
+
+def _scores(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find credentials and keys in every document: the number of each basic
+    kind, a digest of the basic spans, and all spans as text."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    count = {
+        kind: F.size(secrets.of_kinds(F.col("secrets"), (kind,))).cast("long")
+        for kind in secrets.BASIC_KINDS
+    }
+    basic = secrets.of_kinds(F.col("secrets"), secrets.BASIC_KINDS)
+    return found.select(
+        "doc_id",
+        *(count[kind].alias(f"n_{kind}") for kind in secrets.BASIC_KINDS),
+        F.sha2(secrets.span_list(basic), 256).alias("base_sha256"),
+        secrets.span_list(F.col("secrets")).alias("spans"),
+    )
