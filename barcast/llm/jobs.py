@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm import byte_bpe, packing, quality, secrets, toxicity
+from barcast.llm import byte_bpe, jaccard, packing, quality, secrets, toxicity
 from barcast.llm.labelled import held_out
 from barcast.llm.vocabularies import vocabulary_path
 from barcast.sources.tables import read_table
@@ -98,3 +98,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.span_list(basic), 256).alias("base_sha256"),
         secrets.span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles are at least 75% the same."""
+    return jaccard.similar_documents(read_table(spark, tables_dir, "documents"))
