@@ -11,12 +11,14 @@ at least a threshold. The join is built on index lists that never hold a pair:
    each set first compares itself with the leader that most of its lists name.
    Links join sets to components, and a list whose entries are all in one
    component is skipped as a whole: its answers follow from those known.
-3. What is left are lists that meet several components. Their sets are compared
-   across components, in blocks of sizes that can reach the threshold.
-
-Every link found is checked on the whole sets. With the default settings two
-sets just at the threshold share no key with a probability below one in a
-million, and always share one when they have at most 64 shingles.
+3. The sets in lists that still meet several components are listed anew under
+   longer runs and compared across components, skipping sizes that can't reach
+   the threshold.
+
+Every link found is checked on the whole sets. Two sets just at the threshold
+share no key with a probability of about one in a million in the first index and
+one in ten thousand in the second, and far less above it; the second matters
+only for a set that no leader links to its group.
 """
 
 from collections.abc import Iterator
@@ -34,13 +36,21 @@ from barcast.llm.storage import store
 #: of the first hashes are used. Neighbouring ranges overlap by more than the
 #: sizes of two similar sets can differ.
 INDEX_RUNS = ((1, 64, 2, 64), (48, 192, 3, 80), (144, None, 4, 80))
+#: Longer runs over more hashes, for the sets that leaders leave open: they tell
+#: sets that share a passage from those that share most of their hashes.
+REST_RUNS = ((1, 40, 2, 40), (30, 96, 4, 96), (72, None, 6, 400))
 TEXTS_AT_ONCE = 512
+#: Sets are compared with leaders for as long as one in so many finds a link.
+LEAST_GAIN = 50
+#: Leaders that a set is compared with in one turn, and how many lists must name
+#: each; the sets they leave open are compared with each other afterwards.
+LEADERS, LEAST_NAMED = 6, 3
 
 
-def index_keys(hashes: np.ndarray) -> np.ndarray:
+def index_keys(hashes: np.ndarray, runs: tuple = INDEX_RUNS) -> np.ndarray:
     """Keys under which a sorted set is listed."""
     keys = [np.empty(0, np.uint64)]
-    for least, most, length, first in INDEX_RUNS:
+    for least, most, length, first in runs:
         if least <= len(hashes) and (most is None or len(hashes) <= most):
             part = hashes[:first]
             count = max(len(part) - length + 1, 0)
@@ -91,9 +101,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
-                union = len(np.unique(both))
-                keep.append(100 * (len(both) - union) >= percent * union)
+                both = np.frombuffer(a + b, np.uint64).copy()
+                both.sort()
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     one = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("hashes_a"))
@@ -118,25 +129,57 @@ def _with_component(lists: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _open_lists(lists: DataFrame) -> DataFrame:
-    """Entries of the lists that still meet more than one component."""
+def _open_lists(lists: DataFrame, turn: int = 0) -> DataFrame:
+    """Entries of the lists that still meet more than one component, with the
+    list's ``leader``, another one at each turn."""
+    order = F.xxhash64("set_id", F.lit(turn))
     mixed = (
         lists.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.min(F.struct(order, "set_id", "component")).alias("leader"),
+        )
         .where("low <> high")
+        .select("key", "leader.set_id", "leader.component")
     )
-    return lists.join(mixed, "key")
+    return lists.join(mixed.toDF("key", "leader", "leader_component"), "key")
 
 
-def _leaders(lists: DataFrame, low: bool) -> DataFrame:
-    """For each set the leader, of another component, that most lists name."""
-    leader = F.col("low" if low else "high")
-    return (
-        lists.where(leader != F.col("component"))
-        .groupBy("set_id", leader.alias("leader"))
+def _leaders(lists: DataFrame) -> DataFrame:
+    """For each set the leaders, of other components, that most lists name."""
+    named = (
+        lists.where("component <> leader_component")
+        .groupBy("set_id", "leader")
         .count()
+        .where(F.col("count") >= LEAST_NAMED)
         .groupBy(F.col("set_id").alias("a"))
-        .agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "leader")), False).alias("named"))
+    )
+    return named.select("a", F.explode(F.slice("named", 1, LEADERS)).alias("one")).select(
+        "a", F.col("one.leader").alias("b")
+    )
+
+
+def _longer_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of some lists, listed anew under keys of longer runs."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [
+                index_keys(np.frombuffer(packed, np.uint64), REST_RUNS).view(np.int64)
+                for packed in batch.column(3).to_pylist()
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(keys, pa.list_(pa.int64()))],
+                names=["set_id", "n_shingles", "component", "keys"],
+            )
+
+    left = lists.select("set_id", "component").distinct().join(sets, "set_id")
+    return (
+        left.select("set_id", "n_shingles", "component", "hashes")
+        .mapInArrow(build, "set_id long, n_shingles long, component long, keys array<long>")
+        .select("set_id", "n_shingles", "component", F.explode("keys").alias("key"))
     )
 
 
@@ -174,14 +217,16 @@ def similar_documents(
     texts = docs.select(id_column, text_column).join(one_text.select(id_column), id_column, "left_semi")
     sets = store(_sets(texts, id_column, text_column, indexed=False).dropDuplicates(["set_id"]), "shingle-sets")
 
-    links = None
-    for low in (True, False, True):
-        candidates = _leaders(_open_lists(lists), low)
+    links, turn, many = None, 0, True
+    while many:
+        candidates = store(_leaders(_open_lists(lists, turn)), "candidates")
         new = store(_linked(candidates, sets, percent), "links")
         links = new if links is None else links.union(new)
         lists = store(_with_component(lists, links), "shared-keys")
+        turn, many = turn + 1, new.count() * LEAST_GAIN > candidates.count()
 
-    rest = _open_lists(lists).select("key", "set_id", "n_shingles", "component")
+    rest = store(_longer_lists(_open_lists(lists), sets), "longer-keys")
+    rest = _open_lists(rest).select("key", "set_id", "n_shingles", "component")
     other = rest.toDF("key", "other_id", "other_n", "other_component")
     across = (
         rest.join(other, "key")
@@ -191,6 +236,7 @@ def similar_documents(
         .select(F.col("set_id").alias("a"), F.col("other_id").alias("b"))
         .distinct()
     )
+    across = store(across, "candidates")
     links = links.union(store(_linked(across, sets, percent), "links"))
 
     found = components(links).select(F.col("id").alias("set_id"), F.col("component").alias("group"))
