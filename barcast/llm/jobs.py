@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm import byte_bpe, jaccard, packing, quality, secrets, toxicity
+from barcast.llm import (
+    byte_bpe,
+    inner_products,
+    jaccard,
+    near_vectors,
+    packing,
+    quality,
+    secrets,
+    toxicity,
+)
 from barcast.llm.labelled import held_out
 from barcast.llm.vocabularies import vocabulary_path
 from barcast.sources.tables import read_table
@@ -103,3 +112,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose five-word shingles are at least 75% the same."""
     return jaccard.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings with a cosine of at least 0.95, whatever their labels."""
+    return near_vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return inner_products.top_products(embeddings, F.col("vec_id") % 100 == 0)
