@@ -13,10 +13,12 @@ from barcast.llm import (
     byte_bpe,
     inner_products,
     jaccard,
+    language,
     near_vectors,
     packing,
     quality,
     secrets,
+    token_counts,
     toxicity,
 )
 from barcast.llm.labelled import held_out
@@ -123,3 +125,17 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return inner_products.top_products(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def document_token_counts(
+    spark: SparkSession, tables_dir: str, vocabularies: str | None = None
+) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    model = vocabulary_path("piece_bpe_32k.model", vocabularies)
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), model)
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup and address."""
+    letters = language.learn_letters(read_table(spark, tables_dir, "documents"))
+    return language.identify(read_table(spark, tables_dir, "pages"), letters)
