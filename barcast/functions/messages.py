@@ -12,8 +12,8 @@ from barcast.functions.times import epoch_to_timestamp, whole_epoch_seconds
 
 
 def message_text(value: Column) -> Column:
-    """The message bytes as UTF-8 text."""
-    return F.decode(value, "UTF-8")
+    """The message bytes as UTF-8 text; null when they are not valid UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
 
 
 CORRUPT_FIELD = "_corrupt"

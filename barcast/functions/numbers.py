@@ -6,12 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE_NUMBER_REGEX = r"^[+-]?[0-9]+$"
+TYPE_SUFFIX_REGEX = r"[0-9.][dDfF]\s*$"
 
 
 def text_to_double(text: Column) -> Column:
     """A number's text as a double: ``NaN`` gives NaN; empty or non-numeric
-    text gives null. Independent of the session's ANSI mode."""
-    return text.try_cast("double")
+    text gives null, also with a Java type suffix (``1d``, ``1.5f``).
+    Independent of the session's ANSI mode."""
+    return F.when(~text.rlike(TYPE_SUFFIX_REGEX), text.try_cast("double"))
 
 
 def text_to_int32(text: Column) -> Column:

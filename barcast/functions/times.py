@@ -38,8 +38,9 @@ def parse_doc_time(text: Column) -> Column:
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """Fractional epoch seconds to a timestamp (null stays null)."""
-    return F.timestamp_micros(F.round(seconds * F.lit(1e6)).cast("long"))
+    """Fractional epoch seconds to a timestamp; null for null and for numbers
+    that no timestamp can hold, such as epoch nanoseconds."""
+    return F.timestamp_micros(F.round(seconds * F.lit(1e6)).try_cast("long"))
 
 
 def _parts(ts: Column):

@@ -32,10 +32,13 @@ def unpack_feed_batches(feeds: DataFrame, source_tz: str = "UTC") -> DataFrame:
     to bare names and kept as text; ``bar_ts`` is the event time when it is
     exactly ``yyyy-MM-dd HH:mm:ss`` (records whose time does not parse keep a
     null time; ``source_tz`` names the zone of the event-time text).
-    Reposted batches give their records again.
+    Reposted batches give their records again; a bare object and null elements
+    are no records.
     """
-    records = F.from_json(F.col("body"), schemas.FEED_BODY)
-    exploded = feeds.select("batch_id", F.posexplode(records).alias("record_pos", "r"))
+    is_array = F.col("body").rlike(r"^\s*\[")  # from_json also takes a bare object
+    records = F.when(is_array, F.from_json(F.col("body"), schemas.FEED_BODY))
+    exploded = (feeds.select("batch_id", F.posexplode(records).alias("record_pos", "r"))
+                .where(F.col("r").isNotNull()))
     r = F.col("r")
     return exploded.select(
         "batch_id", F.col("record_pos").cast("int").alias("record_pos"),

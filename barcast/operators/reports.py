@@ -82,11 +82,11 @@ def minute_histogram(typed: DataFrame, clock: str, t0: dt.datetime, t1: dt.datet
 def last_value_by_bucket(typed: DataFrame) -> DataFrame:
     """Latest close ("real") and latest non-null prediction ("predicted") per
     symbol and minute of bar time; latest means last processed, ties to the
-    later bar time, then the larger value."""
+    later bar time, then the larger close, then the larger prediction."""
     timed = typed.where(F.col("bar_ts").isNotNull()).withColumn("minute", minute_start(F.col("bar_ts")))
     real = F.max(F.struct("processed_at", "bar_ts", "close")).getField("close")
     predicted = F.max(F.when(F.col("prediction").isNotNull(),
-                             F.struct("processed_at", "bar_ts", "prediction"))).getField("prediction")
+                             F.struct("processed_at", "bar_ts", "close", "prediction"))).getField("prediction")
     return timed.groupBy("symbol", "minute").agg(real.alias("real"), predicted.alias("predicted"))
 
 

@@ -62,57 +62,25 @@ def score_by_symbol(bars: DataFrame, models: DataFrame, id_col: str = "msg_id")
                          linear_forecast().alias("forecast"))
 
 
-# A (symbol, bar time) key with more earlier-side rows than this is "hot":
-# its pairs are spread over SALTS tasks instead of one.
-HOT_KEY_ROWS = 1_000_000
-SALTS = 32
-# Share of the earlier side sampled to find hot keys.
-HOT_SAMPLE = 0.01
-
-
 def align_previous_forecast(scored: DataFrame, step: dt.timedelta = BAR_INTERVAL,
-                            id_col: str = "msg_id", hot_key_rows: int = HOT_KEY_ROWS,
-                            salts: int = SALTS, hot_sample: float = HOT_SAMPLE) -> DataFrame:
+                            id_col: str = "msg_id") -> DataFrame:
     """Pair every scored bar with the forecast of each bar of its symbol
     exactly ``step`` earlier (left outer equi-join on symbol and shifted
     time). Gaps give null; m bars at t and n at t - step give m x n rows.
 
     The join is on ``(symbol, bar_ts)``, so even a symbol holding a third of
-    the bars spreads over many shuffle partitions. A single bar republished
-    so often that its copies are a large share of the data is handled
-    separately: keys with more than ``hot_key_rows`` earlier-side rows (at
-    most rows / ``hot_key_rows`` keys, a bounded broadcast) join by an inner
-    join whose earlier side is spread over ``salts`` salts and whose current
-    side is replicated once per salt. Hot keys always have a match, so the
-    inner join loses no null rows; all other keys keep the left outer join.
-    Hot keys are found on a ``hot_sample`` sample of the earlier side, so
-    finding them shuffles only that share; which branch a key takes affects
-    only speed, never the pairs.
+    the bars spreads over many shuffle partitions. A bar republished so often
+    that its copies are a large share of the data makes its partition skewed;
+    adaptive execution splits the current side of such a partition.
     """
     earlier = scored.select(
         F.col("symbol").alias("_p_symbol"),
         (F.col("bar_ts") + F.lit(step)).alias("_p_ts"),
         F.col(id_col).alias(f"prev_{id_col}"),
         F.col("forecast").alias("prediction"))
-    out_cols = [id_col, "symbol", "bar_ts", "close", f"prev_{id_col}", "prediction"]
-    cond = (F.col("symbol") == F.col("_p_symbol")) & (F.col("bar_ts") == F.col("_p_ts"))
-    sampled = earlier if hot_sample >= 1 else earlier.sample(fraction=hot_sample, seed=17)
-    hot = (sampled.groupBy(F.col("_p_symbol").alias("_h_symbol"), F.col("_p_ts").alias("_h_ts"))
-           .count().where(F.col("count") > F.lit(hot_key_rows * min(hot_sample, 1.0)))
-           .select("_h_symbol", "_h_ts", F.lit(True).alias("_hot")))
-    hot = F.broadcast(hot)
-    left = (scored.join(hot, (F.col("symbol") == F.col("_h_symbol")) & (F.col("bar_ts") == F.col("_h_ts")), "left")
-            .select(*scored.columns, F.coalesce("_hot", F.lit(False)).alias("_hot")))
-    right = (earlier.join(hot, (F.col("_p_symbol") == F.col("_h_symbol")) & (F.col("_p_ts") == F.col("_h_ts")), "left")
-             .select(*earlier.columns, F.coalesce("_hot", F.lit(False)).alias("_hot")))
-    cold = (left.where(~F.col("_hot")).drop("_hot")
-            .join(right.where(~F.col("_hot")).drop("_hot"), cond, "left").select(*out_cols))
-    hot_left = left.where(F.col("_hot")).drop("_hot") \
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_right = right.where(F.col("_hot")).drop("_hot") \
-        .withColumn("_r_salt", F.pmod(F.xxhash64(F.col(f"prev_{id_col}")), F.lit(salts)).cast("int"))
-    hot_pairs = hot_left.join(hot_right, cond & (F.col("_salt") == F.col("_r_salt")), "inner").select(*out_cols)
-    return cold.unionByName(hot_pairs)
+    same = (F.col("symbol") == F.col("_p_symbol")) & (F.col("bar_ts") == F.col("_p_ts"))
+    return scored.join(earlier, same, "left").select(
+        id_col, "symbol", "bar_ts", "close", f"prev_{id_col}", "prediction")
 
 
 def attach_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:

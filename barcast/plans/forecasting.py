@@ -108,11 +108,10 @@ def feed_forecast_documents(spark: SparkSession, tables_dir: str,
     bar messages, decode them as the scoring job does, score, align with the
     earlier forecast, add locations and append the documents."""
     from barcast.operators.messages import decode_bar_messages
-    from barcast.plans.ingestion import ingest_feed_batches
+    from barcast.plans.ingestion import publish_feed_batches
 
-    topic_path = topic_path or f"{new_run_dir(spark, 'feed-topic')}/bar_topic"
-    ingest_feed_batches(spark, tables_dir, topic_path)
-    decoded = decode_bar_messages(spark.read.parquet(topic_path).select("msg_id", "published_at", "value"))
+    published = publish_feed_batches(spark, tables_dir, topic_path)
+    decoded = decode_bar_messages(published.select("msg_id", "published_at", "value"))
     return _documents_of_bars(spark, tables_dir, decoded, "msg_id", documents_path)
 
 

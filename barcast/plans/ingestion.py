@@ -10,6 +10,8 @@ same files instead of being recomputed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,24 +27,35 @@ MESSAGE_ID_FACTOR = 1_000_000
 
 
 def _publish(rows: DataFrame, id_col: str, pos_col: str, topic_path: str) -> DataFrame:
+    """Append bar messages to the topic as a run of their own, and return only
+    that run's rows."""
     published = rows.select(
         "*",
         (F.col(id_col) * F.lit(MESSAGE_ID_FACTOR) + F.col(pos_col)).alias("msg_id"),
         F.current_timestamp().alias("published_at"),
         F.encode(ingest.bar_messages_of(rows), "UTF-8").alias("value"))
-    published.write.mode("append").parquet(topic_path)
-    return rows.sparkSession.read.parquet(topic_path)
+    run_path = f"{topic_path}/run={uuid.uuid4().hex}"
+    published.write.parquet(run_path)
+    return rows.sparkSession.read.parquet(run_path)
+
+
+def publish_feed_batches(spark: SparkSession, tables_dir: str, topic_path: str | None = None,
+                         source_tz: str = "UTC") -> DataFrame:
+    """Publish the records of all posted batches and return the messages of
+    this run with the records' columns; see :func:`ingest_feed_batches`."""
+    topic_path = topic_path or f"{new_run_dir(spark, 'feed-topic')}/bar_topic"
+    feeds = tables.read_table(spark, tables_dir, tables.QUOTE_FEEDS).select("batch_id", "body")
+    records = ingest.unpack_feed_batches(feeds, source_tz)
+    return _publish(records, "batch_id", "record_pos", topic_path)
 
 
 def ingest_feed_batches(spark: SparkSession, tables_dir: str, topic_path: str | None = None,
                         source_tz: str = "UTC") -> DataFrame:
     """Unpack posted record batches, rename the numbered fields, parse the
     event time (wall time of ``source_tz``) and publish one bar message per
-    record."""
-    topic_path = topic_path or f"{new_run_dir(spark, 'feed-topic')}/bar_topic"
-    feeds = tables.read_table(spark, tables_dir, tables.QUOTE_FEEDS).select("batch_id", "body")
-    records = ingest.unpack_feed_batches(feeds, source_tz)
-    return _publish(records, "batch_id", "record_pos", topic_path).select(*ingest.FEED_COLUMNS)
+    record. Returns the records of this run, whatever the topic holds."""
+    published = publish_feed_batches(spark, tables_dir, topic_path, source_tz)
+    return published.select(*ingest.FEED_COLUMNS)
 
 
 def extract_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -260,14 +260,42 @@ def test_source_time_zone_converts_exchange_wall_time(spark):
     assert utc[0] == dt.datetime(2025, 6, 9, 9, 30)
 
 
-def test_hot_copies_are_split_without_changing_pairs(spark):
+def test_every_copy_of_a_bar_is_paired(spark):
     # Made-up copies: 40 republishes of one bar at 10:00 and 3 bars at 10:05.
     rows = [(i, "A", ts(0), float(i)) for i in range(40)] + [(100 + i, "A", ts(5), 1.0) for i in range(3)] \
         + [(200, "B", ts(5), 2.0)]
     scored = spark.createDataFrame(rows, "msg_id long, symbol string, bar_ts timestamp, forecast double") \
         .withColumn("close", F.col("forecast"))
-    plain = scoring.align_previous_forecast(scored)
-    salted = scoring.align_previous_forecast(scored, hot_key_rows=5, salts=4, hot_sample=1.0)
-    expect = sorted(map(tuple, plain.collect()))
-    assert len(expect) == 40 + 3 * 40 + 1
-    assert sorted(map(tuple, salted.collect())) == expect
+    pairs = {(r.msg_id, r.prev_msg_id) for r in scoring.align_previous_forecast(scored).collect()}
+    expected = {(i, None) for i in range(40)} | {(200, None)}
+    assert pairs == expected | {(100 + i, j) for i in range(3) for j in range(40)}
+
+
+def test_one_bad_message_spoils_only_itself(spark):
+    # Made up: bytes that are not UTF-8, epoch nanoseconds, Java type suffixes.
+    rows = [b'{"symbol": "\xff\xfe"}', bar_message(epoch(ts(0)) * 1e9, 1.0),
+            bar_message(epoch(ts(0)), 2.0).replace(b'"close": "2.0"', b'"close": "1d"'),
+            bar_message(epoch(ts(5)), 3.0)]
+    got = messages.decode_bar_messages(messages_df(spark, rows)).orderBy("msg_id").collect()
+    assert got[0].symbol is None and got[0].bar_ts is None
+    assert got[1].bar_ts is None and got[1].close == 1.0
+    assert got[2].close is None and got[2].low == 2.0
+    assert got[3].close == 3.0 and got[3].bar_ts == ts(5)
+
+
+def test_only_arrays_of_records_are_unpacked(spark):
+    feeds = spark.createDataFrame([(1, '{"symbol": "A"}'), (2, ' [null, {"symbol": "B"}]')],
+                                  "batch_id long, body string")
+    got = ingest.unpack_feed_batches(feeds).collect()
+    assert [(r.batch_id, r.record_pos, r.symbol) for r in got] == [(2, 1, "B")]
+
+
+def test_each_publishing_run_returns_its_own_rows(spark, tmp_path):
+    from barcast.plans import ingestion
+    body = json.dumps([{"symbol": "A", "event_time": "2025-06-02 10:00:00"}])
+    spark.createDataFrame([(1, body)], "batch_id long, body string") \
+        .write.parquet(str(tmp_path / "quote_feeds.parquet"))
+    for _ in range(2):
+        run = ingestion.ingest_feed_batches(spark, str(tmp_path), str(tmp_path / "topic"))
+        assert run.count() == 1
+    assert spark.read.parquet(str(tmp_path / "topic")).count() == 2
