@@ -45,6 +45,9 @@ LEAST_GAIN = 50
 #: Leaders that a set is compared with in one turn, and how many lists must name
 #: each; the sets they leave open are compared with each other afterwards.
 LEADERS, LEAST_NAMED = 6, 3
+#: Sets from this size on are only compared when they share two of the longer
+#: runs. Similar ones share dozens; those with one passage in common rarely two.
+LONG_SET = 128
 
 
 def index_keys(hashes: np.ndarray, runs: tuple = INDEX_RUNS) -> np.ndarray:
@@ -233,8 +236,10 @@ def similar_documents(
         .where(F.col("set_id") < F.col("other_id"))
         .where(F.col("component") != F.col("other_component"))
         .where(_near_sizes(F.col("n_shingles"), F.col("other_n"), percent))
-        .select(F.col("set_id").alias("a"), F.col("other_id").alias("b"))
-        .distinct()
+        .groupBy(F.col("set_id").alias("a"), F.col("other_id").alias("b"))
+        .agg(F.count("*").alias("runs"), F.min(F.least("n_shingles", "other_n")).alias("size"))
+        .where((F.col("runs") > 1) | (F.col("size") < LONG_SET))
+        .select("a", "b")
     )
     across = store(across, "candidates")
     links = links.union(store(_linked(across, sets, percent), "links"))
