@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast import schemas
+from barcast.functions.times import utc_date
 
 
 def latest_version(candidates: DataFrame, keys: list[str], rank: list[str],
@@ -48,3 +49,18 @@ def merge_response_bars(flat_typed: DataFrame, existing: DataFrame | None = None
     if existing is not None:
         candidates = candidates.unionByName(existing.select(*columns))
     return latest_version(candidates, ["symbol", "bar_ts"], ["fetched_at", "response_id"], columns)
+
+
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """One open, high, low, close and volume bar per symbol and UTC day, from
+    bars with one row per symbol and time. Bars without all four prices are left
+    out; missing volumes add nothing."""
+    for name in schemas.FEATURES:
+        bars = bars.where(F.col(name).isNotNull() & ~F.isnan(name))
+    return bars.groupBy("symbol", utc_date(F.col("bar_ts")).alias("bar_date")).agg(
+        F.min_by("open", "bar_ts").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "bar_ts").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("n_bars"))

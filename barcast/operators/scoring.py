@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast import schemas
-from barcast.functions.times import doc_time_text
+from barcast.functions.times import doc_time_text, utc_date
 from barcast.operators.bars import latest_version
 from barcast.sources.broadcast import join_small
 
@@ -83,6 +83,28 @@ def align_previous_forecast(scored: DataFrame, step: dt.timedelta = BAR_INTERVAL
         id_col, "symbol", "bar_ts", "close", f"prev_{id_col}", "prediction")
 
 
+def daily_skill(scored: DataFrame, step: dt.timedelta = BAR_INTERVAL) -> DataFrame:
+    """Errors of the forecasts and of the naive forecast, the last close, per
+    symbol and UTC day, for scored bars with one row per symbol and time.
+
+    ``skill`` is 1 for perfect forecasts, 0 for ones as good as the naive one and
+    null if that one is perfect. Bars after a gap or without numbers don't count.
+    """
+    earlier = scored.select("symbol", (F.col("bar_ts") + F.lit(step)).alias("bar_ts"),
+                            F.col("forecast").alias("prediction"), F.col("close").alias("naive"))
+    pairs = scored.select("symbol", "bar_ts", "close").join(earlier, ["symbol", "bar_ts"])
+    for name in ("close", "prediction", "naive"):
+        pairs = pairs.where(F.col(name).isNotNull() & ~F.isnan(name))
+
+    def rmse(name: str) -> Column:
+        return F.sqrt(F.avg((F.col(name) - F.col("close")) * (F.col(name) - F.col("close"))))
+
+    daily = pairs.groupBy("symbol", utc_date(F.col("bar_ts")).alias("bar_date")).agg(
+        F.count("*").alias("n_bars"), rmse("prediction").alias("rmse"), rmse("naive").alias("naive_rmse"))
+    return daily.withColumn(
+        "skill", F.when(F.col("naive_rmse") != 0, 1 - F.col("rmse") / F.col("naive_rmse")))
+
+
 def attach_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Repeat each row once per location row of exactly its symbol; rows of
     symbols without a location are dropped, repeated locations repeat."""

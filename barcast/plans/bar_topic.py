@@ -64,6 +64,11 @@ def upsert_bar_table(spark: SparkSession, tables_dir: str, table_path: str | Non
     return read_merged(spark, table_path, schemas.BAR_TABLE)
 
 
+def daily_bars(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """The merged bars rolled up to one bar per symbol and trading day."""
+    return bars.daily_bars(upsert_bar_table(spark, tables_dir, table_path))
+
+
 def filter_symbols(spark: SparkSession, tables_dir: str,
                    symbols: Sequence[str] = DEFAULT_SYMBOLS) -> DataFrame:
     """Decoded bars of the given symbols, by exact text match."""

@@ -55,8 +55,8 @@ def write_documents(spark: SparkSession, docs_of, documents_path: str | None,
     """Append the documents of one run and return exactly those documents.
 
     ``docs_of(processed_at)`` builds the documents with one fixed processing
-    time for the run; the appended rows are read back by that time, so the
-    result comes from the written table rather than a recomputation.
+    time for the run; the appended rows are read back from the run's own
+    partition, so nothing is computed again.
     ``reused`` (the scored bars, read by both sides of the alignment
     self-join) is persisted for the write, so the messages are decoded and
     scored once; lost cached blocks are recomputed from lineage.
@@ -67,12 +67,11 @@ def write_documents(spark: SparkSession, docs_of, documents_path: str | None,
     if reused is not None:
         reused.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_documents(docs, documents_path)
+        run = append_documents(docs, documents_path)
     finally:
         if reused is not None:
             reused.unpersist()
-    stamp = processed.strftime("%Y-%m-%dT%H:%M:%S.") + f"{processed.microsecond // 1000:03d}Z"
-    return read_documents(spark, documents_path).where(F.col("processing_timestamp") == stamp)
+    return read_documents(spark, documents_path, run)
 
 
 def _documents_of_bars(spark: SparkSession, tables_dir: str, bars: DataFrame, id_col: str,
@@ -92,6 +91,14 @@ def forecast_documents(spark: SparkSession, tables_dir: str,
     return _documents_of_bars(spark, tables_dir, decoded, "msg_id", documents_path)
 
 
+def daily_forecast_skill(spark: SparkSession, tables_dir: str,
+                         bar_table_path: str | None = None) -> DataFrame:
+    """Per symbol and day, whether the forecasts beat repeating the last close:
+    a falling ``skill`` shows that a model needs retraining."""
+    merged = bar_topic.upsert_bar_table(spark, tables_dir, bar_table_path)
+    return scoring.daily_skill(scoring.score_by_symbol(merged, latest_models(spark, tables_dir)))
+
+
 def forecast_from_bar_table(spark: SparkSession, tables_dir: str,
                             documents_path: str | None = None,
                             bar_table_path: str | None = None) -> DataFrame:

@@ -17,7 +17,9 @@ from barcast.plans.ingestion import MESSAGE_ID_FACTOR
 from barcast.session import new_run_dir
 from barcast.sources import tables
 from barcast.sources.broadcast import maybe_broadcast
+from barcast.sources.documents import append_documents, ensure_document_table, read_documents
 from barcast.sources.merged import read_merged, write_merged
+from barcast.sources.models import path_exists
 from barcast.streaming.topics import read_bar_topic, read_feed_batches
 
 WATERMARK = "10 minutes"
@@ -25,11 +27,16 @@ BAR_INTERVAL = dt.timedelta(minutes=5)
 
 
 class StreamRun:
-    """Folders of one streaming run: sink(s) and checkpoint."""
+    """Folders of one streaming run: sink(s) and checkpoint.
+
+    A sink and its checkpoint belong together, as a checkpoint used with another
+    sink would skip input; so both are given or neither."""
 
     def __init__(self, spark: SparkSession, name: str, sink: str | None = None,
                  checkpoint: str | None = None):
-        base = new_run_dir(spark, f"stream-{name}") if sink is None or checkpoint is None else None
+        if (sink is None) != (checkpoint is None):
+            raise ValueError("give both the sink and its checkpoint, or neither")
+        base = new_run_dir(spark, f"stream-{name}") if sink is None else None
         self.sink = sink or f"{base}/sink"
         self.checkpoint = checkpoint or f"{base}/checkpoint"
 
@@ -224,6 +231,15 @@ def _documents_stream(spark, tables_dir, run, decoded, watermark):
     return located.withColumn("processed_at", F.current_timestamp())
 
 
+def _stream_name(spark: SparkSession, run: StreamRun) -> str:
+    """A name that stays with the checkpoint, made at the stream's first batch."""
+    path = f"{run.checkpoint}-name"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(f"stream-{uuid.uuid4().hex}",)], "name string") \
+            .write.mode("overwrite").parquet(path)
+    return spark.read.schema("name string").parquet(path).first()["name"]
+
+
 def _as_documents(located: DataFrame) -> DataFrame:
     return scoring.to_documents(located, F.col("processed_at"))
 
@@ -235,7 +251,8 @@ def stream_forecast_documents(spark: SparkSession, tables_dir: str, sink: str |
                               state_partitions: int | None = None,
                               bars_path: str | None = None) -> DataFrame:
     """The forecast job on the bar topic as a stream: decode, score, align
-    with a watermark on both sides, add locations, append documents.
+    with a watermark on both sides, add locations, append documents to the table
+    at ``sink``, which batch jobs may share. Returns all documents in it.
 
     With ``bars_path`` the stream reads the decoded bar table written by
     :func:`stream_decode_bars` instead of the topic, so the JSON is parsed
@@ -243,8 +260,14 @@ def stream_forecast_documents(spark: SparkSession, tables_dir: str, sink: str |
     run = StreamRun(spark, "documents", sink, checkpoint)
     decoded = _decoded(spark, tables_dir, topic_path, max_files_per_trigger, bars_path)
     docs = _as_documents(_documents_stream(spark, tables_dir, run, decoded, watermark))
-    _file_sink(docs, run, trigger, state_partitions=state_partitions)
-    return spark.read.schema(schemas.DOCUMENT).parquet(run.sink)
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        append_documents(batch, run.sink, run=f"{_stream_name(batch.sparkSession, run)}-{batch_id}")
+
+    _run(docs.writeStream.foreachBatch(append_batch).option("checkpointLocation", run.checkpoint),
+         trigger, state_partitions)
+    ensure_document_table(spark, run.sink)
+    return read_documents(spark, run.sink)
 
 
 def stream_minute_series(spark: SparkSession, tables_dir: str, sink: str | None = None,
@@ -295,13 +318,15 @@ def stream_feed_to_documents(spark: SparkSession, tables_dir: str, sink: str | N
                              watermark: str = WATERMARK,
                              state_partitions: int | None = None) -> DataFrame:
     """The deployed chain: collector batches to bar messages (one query, a
-    topic folder), then the streaming forecast job on that topic."""
-    base = new_run_dir(spark, "stream-feed-documents")
-    topic = f"{base}/bar_topic"
-    stream_ingest_feeds(spark, tables_dir, topic, checkpoint or f"{base}/checkpoint-ingest",
+    topic folder), then the streaming forecast job on that topic. The topic and
+    the progress of both queries are kept below ``checkpoint``, so a later call
+    goes on where the last one stopped."""
+    run = StreamRun(spark, "feed-documents", sink, checkpoint)
+    topic = f"{run.checkpoint}/bar_topic"
+    stream_ingest_feeds(spark, tables_dir, topic, f"{run.checkpoint}/ingest",
                         feeds_path, max_files_per_trigger, trigger)
-    return stream_forecast_documents(spark, tables_dir, sink or f"{base}/documents",
-                                     f"{base}/checkpoint-documents", topic, max_files_per_trigger,
+    return stream_forecast_documents(spark, tables_dir, run.sink,
+                                     f"{run.checkpoint}/documents", topic, max_files_per_trigger,
                                      trigger, watermark, state_partitions)
 
 

@@ -103,3 +103,13 @@ def test_validation_quarantines_original_values(spark, tmp_path, tables_root):
     original = spark.read.parquet(os.path.join(tables_dir, "bar_messages.parquet")).select("msg_id", "value")
     assert held.select("msg_id", "value").exceptAll(original).count() == 0
     assert held.select("msg_id", "status").exceptAll(bad).count() == 0
+
+
+def test_symbols_survive_history_csv(spark, tmp_path):
+    symbols = ["^GSPC", "BRK+A", "X:Y", "", "A_B", "50%", "a b", "ÄÖ/*"]
+    rows = spark.createDataFrame([(s, "2025-06-02 10:00:00", "1", "2", "1", "2", "3") for s in symbols],
+                                 "symbol string, time string, open string, high string, low string, "
+                                 "close string, volume string")
+    files.write_history_csv(rows, str(tmp_path / "csv"))
+    back = files.read_history_csv(spark, str(tmp_path / "csv"))
+    assert sorted(r.file_name for r in back.collect()) == sorted(f"{s}_history.csv" for s in symbols)

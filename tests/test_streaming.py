@@ -152,3 +152,34 @@ def test_forecast_stream_equals_batch_but_for_bars_inside_the_watermark(spark, t
     limit = (dt.datetime.strptime(newest, "%Y-%m-%dT%H:%M:%S.%fZ") - dt.timedelta(minutes=10)) \
         .strftime("%Y-%m-%dT%H:%M:%S.000Z")
     assert held.where(F.col("prediction").isNotNull() | (F.col("original_timestamp") < limit)).count() == 0
+
+
+def test_batch_and_stream_share_a_document_table(spark, tmp_path, tables_root):
+    import os
+    from barcast.plans import forecasting
+    from barcast.sources.documents import append_documents, read_documents
+    tables_dir, path = os.path.join(tables_root, "sf0.001"), str(tmp_path / "stocks")
+    first = forecasting.forecast_documents(spark, tables_dir, path).count()
+    both = jobs.stream_forecast_documents(spark, tables_dir, path, str(tmp_path / "c")).count()
+    again = forecasting.forecast_documents(spark, tables_dir, path).count()
+    assert first == again > 0 and both > first
+    assert read_documents(spark, path).count() == both + again
+    replayed = read_documents(spark, path).limit(3)
+    for _ in range(2):  # a repeated micro-batch replaces its own documents
+        append_documents(replayed, path, run="stream-made-up-0")
+    assert read_documents(spark, path).count() == both + again + 3
+
+
+def test_feed_stream_goes_on_from_its_checkpoint(spark, tmp_path, tables_root):
+    import os
+    tables_dir = os.path.join(tables_root, "sf0.001")
+    args = spark, tables_dir, str(tmp_path / "docs"), str(tmp_path / "checkpoint")
+    first = jobs.stream_feed_to_documents(*args).count()
+    assert jobs.stream_feed_to_documents(*args).count() == first > 0
+
+
+def test_a_sink_needs_its_checkpoint(spark, tmp_path, tables_root):
+    import pytest
+    for only in ({"sink": str(tmp_path / "s")}, {"checkpoint": str(tmp_path / "c")}):
+        with pytest.raises(ValueError):
+            jobs.stream_decode_bars(spark, tables_root, **only)
