@@ -1,24 +1,20 @@
 """Similarity join of texts on their word shingles, by Jaccard similarity.
 
 Two texts link when the sets of their five-word shingles have a similarity of
-at least a threshold. The join is built on index lists that never hold a pair:
-
-1. A set is sorted by hash, so similar sets agree on most of the order. Short
-   runs of neighbouring hashes from its beginning are its index keys. A run is
-   shared only by sets that agree on all its members with none in between,
-   which a common line or passage in different texts rarely brings about.
-2. Equal sets are one entry of a list. Lists with one entry are skipped, and
-   each set first compares itself with the leader that most of its lists name.
-   Links join sets to components, and a list whose entries are all in one
-   component is skipped as a whole: its answers follow from those known.
-3. The sets in lists that still meet several components are listed anew under
-   longer runs and compared across components, skipping sizes that can't reach
-   the threshold.
-
-Every link found is checked on the whole sets. Two sets just at the threshold
-share no key with a probability of about one in a million in the first index and
-one in ten thousand in the second, and far less above it; the second matters
-only for a set that no leader links to its group.
+at least a threshold. No link is missed, and the work avoids most pairs:
+
+1. Every set is sorted in one order, rare shingles first. Two similar sets share
+   a shingle within their first ones, so only those are listed, and a line or
+   passage that many texts share is hardly ever among them.
+2. Equal sets are one entry of a list. Each set first compares itself with the
+   leaders that most of its lists name. Links join sets to components, and a list
+   whose entries are all in one component is skipped as a whole: the answers of
+   its sets follow from those known.
+3. The sets in lists that still meet several components are compared across
+   components. Entries are skipped by size and by position: what comes before the
+   first shared shingle can't be shared, and the rest may be too short.
+
+Every link is checked on the whole sets.
 """
 
 from collections.abc import Iterator
@@ -32,68 +28,81 @@ from barcast.llm.components import components
 from barcast.llm.shingles import mix, shingle_sets
 from barcast.llm.storage import store
 
-#: Runs that index a set: set sizes from and to, hashes in a run, and how many
-#: of the first hashes are used. Neighbouring ranges overlap by more than the
-#: sizes of two similar sets can differ.
-INDEX_RUNS = ((1, 64, 2, 64), (48, 192, 3, 80), (144, None, 4, 80))
-#: Longer runs over more hashes, for the sets that leaders leave open: they tell
-#: sets that share a passage from those that share most of their hashes.
-REST_RUNS = ((1, 40, 2, 40), (30, 96, 4, 96), (72, None, 6, 400))
 TEXTS_AT_ONCE = 512
 #: Sets are compared with leaders for as long as one in so many finds a link.
 LEAST_GAIN = 50
-#: Leaders that a set is compared with in one turn, and how many lists must name
-#: each; the sets they leave open are compared with each other afterwards.
-LEADERS, LEAST_NAMED = 6, 3
-#: Sets from this size on are only compared when they share two of the longer
-#: runs. Similar ones share dozens; those with one passage in common rarely two.
-LONG_SET = 128
-
-
-def index_keys(hashes: np.ndarray, runs: tuple = INDEX_RUNS) -> np.ndarray:
-    """Keys under which a sorted set is listed."""
-    keys = [np.empty(0, np.uint64)]
-    for least, most, length, first in runs:
-        if least <= len(hashes) and (most is None or len(hashes) <= most):
-            part = hashes[:first]
-            count = max(len(part) - length + 1, 0)
-            run = np.zeros(count, np.uint64)
-            for i in range(length):
-                run = mix(run + part[i : i + count])
-            keys.append(run)
-    return np.concatenate(keys)
-
-
-def _sets(docs: DataFrame, id_column: str, text_column: str, indexed: bool) -> DataFrame:
-    """Per text its number of shingles, the hash of the set, and either its
-    index keys or all its hashes (packed)."""
+#: Leaders that a set is compared with in one turn, and the share of the set's
+#: size (one in so many) whose lists must name each.
+LEADERS, NAMED_SHARE = 3, 16
+#: Groups of shingles, by the first 16 bits of their hash, that are counted.
+COUNTED = 2**16
+
+
+def listed(size: int, percent: int) -> int:
+    """How many of a set's first shingles hold one of any similar set."""
+    return size + percent * size // -100 + 1 if size else 0
+
+
+def _batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(i, TEXTS_AT_ONCE)
+            yield part, [(text or "").encode() for text in part.column(column).to_pylist()]
+
+
+def _rare_first(docs: DataFrame, text_column: str) -> np.ndarray:
+    """The rank of each group of shingles by the number of texts they are in.
+
+    Groups have a fixed number, so the table stays small for any corpus; a
+    frequent shingle lifts its group above the others."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTED, np.int64)
+        for _, texts in _batches(batches, 0):
+            hashes = np.concatenate(shingle_sets(texts))
+            total += np.bincount((hashes >> np.uint64(48)).astype(np.int64), minlength=COUNTED)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["part", "n"])
+
+    counted = docs.select(text_column).mapInArrow(count, "part long, n long")
+    total = np.zeros(COUNTED, np.int64)
+    for part, n in counted.groupBy("part").agg(F.sum("n")).collect():
+        total[part] = n
+    ranks = np.empty(COUNTED, np.uint64)
+    ranks[np.argsort(total, kind="stable")] = np.arange(COUNTED, dtype=np.uint64)
+    return ranks
+
+
+def _sets(
+    docs: DataFrame, id_column: str, text_column: str, order: np.ndarray, percent: int | None = None
+) -> DataFrame:
+    """Per text its number of shingles, the hash of the set, and either the
+    shingles it is listed under (with ``percent``) or all (packed)."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(i, TEXTS_AT_ONCE)
-                sets = shingle_sets([t.encode() for t in part.column(1).to_pylist()])
-                whole = [
-                    int(mix(s * np.uint64(2 * len(s) + 1)).sum(dtype=np.uint64).view(np.int64))
-                    if len(s)
-                    else None
-                    for s in sets
-                ]
-                last = (
-                    pa.array([index_keys(s).view(np.int64) for s in sets], pa.list_(pa.int64()))
-                    if indexed
-                    else pa.array([s.tobytes() for s in sets], pa.binary())
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(whole, pa.int64()), last],
-                    names=["id", "n_shingles", "set_id", "keys" if indexed else "hashes"],
+        for part, texts in _batches(batches, 1):
+            sets = shingle_sets(texts, order)
+            whole = [
+                int(mix(s * np.uint64(2 * len(s) + 1)).sum(dtype=np.uint64).view(np.int64))
+                if len(s)
+                else None
+                for s in sets
+            ]
+            last = (
+                pa.array([s.tobytes() for s in sets], pa.binary())
+                if percent is None
+                else pa.array(
+                    [s[: listed(len(s), percent)].view(np.int64) for s in sets], pa.list_(pa.int64())
                 )
+            )
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(whole, pa.int64()), last],
+                names=["id", "n_shingles", "set_id", "hashes" if percent is None else "keys"],
+            )
 
-    kept = docs.select(
-        F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    )
+    kept = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = kept.schema["id"].dataType.simpleString()
-    last = "keys array<long>" if indexed else "hashes binary"
+    last = "hashes binary" if percent is None else "keys array<long>"
     return kept.mapInArrow(build, f"id {kind}, n_shingles long, set_id long, {last}")
 
 
@@ -121,8 +130,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _near_sizes(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_link(n: Column, place: Column, other_n: Column, other_place: Column, percent: int) -> Column:
+    """Whether two sets can reach the threshold when they share the shingles at
+    two places, the most of those before and all of those after."""
+    most = F.least(place, other_place) + F.least(n - place, other_n - other_place)
+    return (100 + percent) * most >= percent * (n + other_n)
 
 
 def _with_component(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -141,21 +153,24 @@ def _open_lists(lists: DataFrame, turn: int = 0) -> DataFrame:
         .agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.min(F.struct(order, "set_id", "component")).alias("leader"),
+            F.min(F.struct(order, "set_id", "component", "n", "place")).alias("leader"),
         )
         .where("low <> high")
-        .select("key", "leader.set_id", "leader.component")
+        .select("key", "leader")
     )
-    return lists.join(mixed.toDF("key", "leader", "leader_component"), "key")
+    return lists.join(mixed, "key")
 
 
-def _leaders(lists: DataFrame) -> DataFrame:
+def _leaders(lists: DataFrame, percent: int) -> DataFrame:
     """For each set the leaders, of other components, that most lists name."""
+    possible = _may_link(
+        F.col("n"), F.col("place"), F.col("leader.n"), F.col("leader.place"), percent
+    )
     named = (
-        lists.where("component <> leader_component")
-        .groupBy("set_id", "leader")
+        lists.where((F.col("component") != F.col("leader.component")) & possible)
+        .groupBy("set_id", "n", F.col("leader.set_id").alias("leader"))
         .count()
-        .where(F.col("count") >= LEAST_NAMED)
+        .where(F.col("count") * NAMED_SHARE >= F.col("n"))
         .groupBy(F.col("set_id").alias("a"))
         .agg(F.sort_array(F.collect_list(F.struct("count", "leader")), False).alias("named"))
     )
@@ -164,25 +179,32 @@ def _leaders(lists: DataFrame) -> DataFrame:
     )
 
 
-def _longer_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets of some lists, listed anew under keys of longer runs."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [
-                index_keys(np.frombuffer(packed, np.uint64), REST_RUNS).view(np.int64)
-                for packed in batch.column(3).to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(keys, pa.list_(pa.int64()))],
-                names=["set_id", "n_shingles", "component", "keys"],
-            )
-
-    left = lists.select("set_id", "component").distinct().join(sets, "set_id")
+def _across(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different components that share a list and may link."""
+    one = lists.select("key", "set_id", "n", "place", "component")
+    other = one.toDF("key", "other_id", "other_n", "other_place", "other_component")
+    n, other_n = F.col("n"), F.col("other_n")
+    met = one.join(
+        other,
+        (one["key"] == other["key"])
+        & (F.col("set_id") < F.col("other_id"))
+        & (F.col("component") != F.col("other_component"))
+        & (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
+        & _may_link(n, F.col("place"), other_n, F.col("other_place"), percent),
+    )
+    # Nothing before the first shared shingle is shared, and of the listed ones
+    # only those that were met; all that aren't listed may be.
+    unlisted = F.ceil(F.greatest(n, other_n) * percent / 100) - 1
+    most = F.least(n - F.col("first"), other_n - F.col("other_first"), F.col("shared") + unlisted)
     return (
-        left.select("set_id", "n_shingles", "component", "hashes")
-        .mapInArrow(build, "set_id long, n_shingles long, component long, keys array<long>")
-        .select("set_id", "n_shingles", "component", F.explode("keys").alias("key"))
+        met.groupBy(F.col("set_id").alias("a"), F.col("other_id").alias("b"), "n", "other_n")
+        .agg(
+            F.min("place").alias("first"),
+            F.min("other_place").alias("other_first"),
+            F.count("*").alias("shared"),
+        )
+        .where((100 + percent) * most >= percent * (n + other_n))
+        .select("a", "b")
     )
 
 
@@ -200,8 +222,11 @@ def similar_documents(
     fewer than five words has one shingle, one that is null or has no words has
     none and links with nothing.
     """
-    indexed = store(_sets(docs, id_column, text_column, indexed=True), "shingle-keys")
-    lists = indexed.select(F.explode("keys").alias("key"), "set_id", "n_shingles")
+    order = _rare_first(docs, text_column)
+    indexed = store(_sets(docs, id_column, text_column, order, percent), "shingle-keys")
+    lists = indexed.select(
+        "set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("keys").alias("place", "key")
+    )
     shared = (
         lists.groupBy("key")
         .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
@@ -218,30 +243,17 @@ def similar_documents(
         .agg(F.min("id").alias(id_column))
     )
     texts = docs.select(id_column, text_column).join(one_text.select(id_column), id_column, "left_semi")
-    sets = store(_sets(texts, id_column, text_column, indexed=False).dropDuplicates(["set_id"]), "shingle-sets")
+    sets = store(_sets(texts, id_column, text_column, order).dropDuplicates(["set_id"]), "shingle-sets")
 
     links, turn, many = None, 0, True
     while many:
-        candidates = store(_leaders(_open_lists(lists, turn)), "candidates")
+        candidates = store(_leaders(_open_lists(lists, turn), percent), "candidates")
         new = store(_linked(candidates, sets, percent), "links")
         links = new if links is None else links.union(new)
         lists = store(_with_component(lists, links), "shared-keys")
         turn, many = turn + 1, new.count() * LEAST_GAIN > candidates.count()
 
-    rest = store(_longer_lists(_open_lists(lists), sets), "longer-keys")
-    rest = _open_lists(rest).select("key", "set_id", "n_shingles", "component")
-    other = rest.toDF("key", "other_id", "other_n", "other_component")
-    across = (
-        rest.join(other, "key")
-        .where(F.col("set_id") < F.col("other_id"))
-        .where(F.col("component") != F.col("other_component"))
-        .where(_near_sizes(F.col("n_shingles"), F.col("other_n"), percent))
-        .groupBy(F.col("set_id").alias("a"), F.col("other_id").alias("b"))
-        .agg(F.count("*").alias("runs"), F.min(F.least("n_shingles", "other_n")).alias("size"))
-        .where((F.col("runs") > 1) | (F.col("size") < LONG_SET))
-        .select("a", "b")
-    )
-    across = store(across, "candidates")
+    across = store(_across(_open_lists(lists), percent), "candidates")
     links = links.union(store(_linked(across, sets, percent), "links"))
 
     found = components(links).select(F.col("id").alias("set_id"), F.col("component").alias("group"))

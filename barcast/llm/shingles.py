@@ -26,8 +26,17 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
-    """The sorted distinct hashes of each UTF-8 text's shingles of five words.
+def in_order(hashes: np.ndarray, order: np.ndarray | None) -> np.ndarray:
+    """Hashes renamed so that they sort by ``order``, which gives each value of
+    their first 16 bits its rank."""
+    if order is None:
+        return hashes
+    return order[hashes >> np.uint64(48)] << np.uint64(48) | hashes & np.uint64(2**48 - 1)
+
+
+def shingle_sets(texts: list[bytes], order: np.ndarray | None = None) -> list[np.ndarray]:
+    """The sorted distinct hashes of each UTF-8 text's shingles of five words,
+    renamed by :func:`in_order`.
 
     Words are separated by ASCII white space and A-Z count as a-z. A text of
     fewer than five words has one shingle of all its words, one without words
@@ -47,13 +56,13 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     sums = np.zeros(max(len(words) - WORDS + 1, 0), np.uint64)
     for place in range(WORDS):
         sums += words[place : place + len(sums)] * _PLACES[place]
-    sums, found, begin = mix(sums), [], 0
+    sums, found, begin = in_order(mix(sums), order), [], 0
     for end in bounds.tolist():
         if end - begin >= WORDS:
             found.append(np.unique(sums[begin : end - WORDS + 1]))
         elif end > begin:
             few = (words[begin:end] * _PLACES[: end - begin]).sum(dtype=np.uint64)
-            found.append(mix(np.array([few + np.uint64(end - begin)], np.uint64)))
+            found.append(in_order(mix(np.array([few + np.uint64(end - begin)], np.uint64)), order))
         else:
             found.append(np.empty(0, np.uint64))
         begin = end
