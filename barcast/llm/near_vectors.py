@@ -1,10 +1,10 @@
-"""Near-duplicate vectors by NN-descent on a neighbour graph.
+"""Near-duplicate vectors by hashing under many random rotations.
 
-Each vector starts with neighbours that fall in the same hash buckets. Then
-neighbours of neighbours are compared, again and again, as those of a vector
-are likely neighbours of each other. Vectors whose lists are full of links are
-saturated: a fixed length can't hold their links, so their lists are enlarged to
-their whole component, where links are counted exactly.
+Vectors that share a bucket in any hash table are compared, and every pair that
+reaches the threshold joins two vectors of a component. For a random rotation the
+chance that a link shares a bucket depends on its angle alone, so the number of
+tables follows from the threshold, whatever the size or density of the data.
+Within a component all links are then counted exactly.
 """
 
 from collections.abc import Iterator
@@ -20,81 +20,106 @@ from barcast.llm.components import components
 from barcast.llm.inner_products import whole_vectors
 from barcast.llm.storage import store
 
-NEIGHBOURS = 6
-TABLES = 10
-#: Vectors that are compared with each other at once.
-GROUP = 256
-TURNS = 2
-
-LINK = "a long, b long, cosine double"
+#: Chance that a link right at the threshold shares no bucket.
+MISSED = 1e-6
+#: Vectors in one part of a bucket.
+GROUP = 1024
 
 
 def _rows(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def _nearest(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The nearest others of each of some unit vectors, as links."""
-    cosine = rows @ rows.T
-    cosine[ids[:, None] == ids] = -2
-    most = min(NEIGHBOURS, len(ids) - 1)
-    near = np.argpartition(-cosine, most - 1, axis=1)[:, :most]
-    found = np.take_along_axis(cosine, near, axis=1).ravel()
-    real = found > -2
-    return np.repeat(ids, most)[real], ids[near.ravel()][real], found[real]
-
-
-def _compare(members: DataFrame) -> DataFrame:
-    """Compares the members of each group (``key``, ``id``, ``vector``). Large
-    groups are split at random by id; several tables and turns make up for it.
-    """
-    sizes = members.groupBy("key").count().where("count > 1")
-    parts = F.ceil(F.col("count") / GROUP)
-    dealt = members.join(sizes, "key").withColumn("part", F.pmod(F.xxhash64("id", "key"), parts))
-    groups = dealt.groupBy("key", "part").agg(
-        F.collect_list(F.struct("id", "vector")).alias("members")
-    )
-
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = batch.column(0).offsets.to_numpy()
-            ids, vectors = batch.column(0).values.flatten()
-            ids, rows = ids.to_numpy(), _rows(vectors)
-            found = [
-                _nearest(ids[a:b], rows[a:b]) for a, b in pairwise(ends.tolist()) if b - a > 1
-            ]
-            if found:
-                columns = [np.concatenate(part) for part in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["a", "b", "cosine"])
-
-    return groups.select("members").mapInArrow(nearest, LINK)
-
-
-def _closest(links: DataFrame) -> DataFrame:
-    """The nearest neighbours of each vector among all links found."""
-    one = F.struct("cosine", "b")
-    best = links.groupBy("a").agg(F.sort_array(F.collect_set(one), False).alias("near"))
-    return best.select("a", F.explode(F.slice("near", 1, NEIGHBOURS)).alias("n")).select(
-        "a", "n.b", "n.cosine"
+def _packed(rows: np.ndarray) -> pa.Array:
+    """Each row as the bytes of its doubles."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1] * 8
+    return pa.Array.from_buffers(
+        pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows, float))]
     )
 
 
-def _hashed(vectors: DataFrame, width: int) -> DataFrame:
-    """Each vector under one key per table: the two largest components, with
-    their signs, after a random rotation of its own for each table."""
-    turns = [np.linalg.qr(np.random.default_rng(t).normal(size=(width, width)))[0] for t in range(TABLES)]
+def _buckets(rows: np.ndarray) -> np.ndarray:
+    """The two components farthest from zero, with their signs, as one number."""
+    width, every = rows.shape[1], np.arange(len(rows))
+    size = np.abs(rows)
+    first = size.argmax(axis=1)
+    size[every, first] = -1
+    second = size.argmax(axis=1)
+    ends = np.sort([2 * top + (rows[every, top] < 0) for top in (first, second)], axis=0)
+    return ends[0] * 2 * width + ends[1]
+
+
+def _tables(width: int, threshold: float) -> int:
+    """How many tables keep the chance to miss a link at :data:`MISSED`, from
+    random pairs of unit vectors whose cosine is the threshold."""
+    random = np.random.default_rng(0)
+    count = 2**22 // width + 1
+    one, other = random.normal(size=(2, count, width))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other /= np.maximum(np.linalg.norm(other, axis=1), 1e-300)[:, None]
+    near = threshold * one + np.sqrt(max(0, 1 - threshold**2)) * other
+    shared = np.clip((_buckets(one) == _buckets(near)).mean(), 1 / count, 1 - 1 / count)
+    return int(np.ceil(np.log(MISSED) / np.log(1 - shared)))
+
+
+def _hashed(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Each vector under one ``key`` per table, each table with a random rotation
+    of its own."""
+    turns = [
+        np.linalg.qr(np.random.default_rng(table).normal(size=(width, width)))[0]
+        for table in range(_tables(width, threshold))
+    ]
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _rows(batch.column(1))
+            packed = _packed(rows)
             for table, turn in enumerate(turns):
-                turned = rows @ turn
-                turned = np.column_stack([turned, -turned])
-                top = np.sort(np.argsort(-turned, axis=1)[:, :2], axis=1)
-                key = (table * 2 * width + top[:, 0]) * 2 * width + top[:, -1]
-                yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns], names=["key", "id", "vector"])
+                key = _buckets(rows @ turn) + table * 4 * width * width
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), batch.column(0), packed], names=["key", "id", "vector"]
+                )
+
+    return vectors.select("id", "vector").mapInArrow(keys, "key long, id long, vector binary")
+
+
+def _joined(ids: np.ndarray, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that hold together what the links among some unit vectors connect:
+    each vector with the first of those it reaches."""
+    linked = rows @ rows.T >= threshold
+    np.fill_diagonal(linked, False)
+    left = linked.any(axis=1)
+    roots = np.arange(len(ids))
+    for root in np.flatnonzero(left):
+        new = np.array([root] if left[root] else [], int)
+        while len(new):
+            left[new] = False
+            roots[new] = root
+            new = np.flatnonzero(linked[new].any(axis=0) & left)
+    reached = roots != np.arange(len(ids))
+    return ids[roots[reached]], ids[reached]
+
+
+def _links(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
+    """``a`` and ``b``: pairs that connect all vectors whose links were found."""
+    hashed = _hashed(vectors, width, threshold)
+    large = store(hashed.groupBy("key").count().where(F.col("count") > GROUP), "large-buckets")
+    parts = F.ceil(F.coalesce("count", F.lit(1)) / GROUP)
+    dealt = hashed.join(large, "key", "left").withColumn("part", F.pmod(F.xxhash64("id", "key"), parts))
+    groups = dealt.groupBy("key", "part").agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch.column(0).offsets.to_numpy()
+            ids, vectors = batch.column(0).values.flatten()
+            ids, rows = ids.to_numpy(), np.frombuffer(b"".join(vectors.to_pylist())).reshape(len(ids), -1)
+            for start, end in pairwise(ends.tolist()):
+                a, b = _joined(ids[start:end], rows[start:end], threshold)
+                if len(a):
+                    yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
-    return vectors.select("id", "vector").mapInArrow(keys, "key long, id long, vector array<double>")
+    return groups.where(F.size("members") > 1).select("members").mapInArrow(join, "a long, b long")
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -152,8 +177,8 @@ def near_duplicates(
     linked directly), ``component_id`` (the smallest id reachable) and ``kept``
     (whether that is its own). Vectors that are null, zero, or hold null or
     non-finite components link with nothing. Only vectors of the commonest
-    length are compared. Every link is checked; a few can be missed, see
-    :func:`recall`.
+    length are compared. Every link is checked; one can be missed with a chance
+    of about :data:`MISSED`.
     """
     whole = whole_vectors(table, id_column, vector_column)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
@@ -168,15 +193,7 @@ def near_duplicates(
     equal = unit.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     nodes = store(equal.select(F.col("node").alias("id"), "vector", "copies"), "nodes")
 
-    graph = store(_closest(_compare(_hashed(nodes, width))), "neighbours")
-    for _ in range(TURNS):
-        around = graph.select(F.col("a").alias("key"), F.col("b").alias("id"))
-        around = around.union(around.select("id", "key"))
-        around = around.union(nodes.select("id", "id")).distinct()
-        compared = _compare(around.join(nodes.select("id", "vector"), "id").select("key", "id", "vector"))
-        graph = store(_closest(graph.union(compared)), "neighbours")
-
-    groups = components(graph.where(F.col("cosine") >= threshold))
+    groups = components(store(_links(nodes, width, threshold), "links"))
     counted = _count_links(groups.join(nodes, "id"), threshold)
     known = (
         nodes.join(groups, "id", "left")

@@ -28,6 +28,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(row.kept == (row.component_id == row.vec_id) for row in found)
 
 
+def test_tight_groups_that_link_across_are_one_component(spark):
+    random = np.random.default_rng(5)
+    first, second = np.linalg.qr(random.normal(size=(64, 2)))[0].T
+    second = 0.96 * first + np.sqrt(1 - 0.96**2) * second
+    rows = [centre + random.normal(0, 0.0005, 64) for centre in (first, second) for _ in range(8)]
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = near_vectors.near_duplicates(table).orderBy("vec_id").collect()
+    assert [(row.n_links, row.component_id) for row in found] == [(15, 0)] * 16
+
+
 def test_top_products_equal_full_multiplication(spark):
     rows, whole = made_up_vectors()
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
