@@ -102,12 +102,22 @@ def _joined(ids: np.ndarray, rows: np.ndarray, threshold: float) -> tuple[np.nda
 
 
 def _links(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``a`` and ``b``: pairs that connect all vectors whose links were found."""
+    """``a`` and ``b``: pairs that connect all vectors whose links were found.
+
+    Large buckets are compared in parts, each of which meets every other.
+    """
     hashed = _hashed(vectors, width, threshold)
     large = store(hashed.groupBy("key").count().where(F.col("count") > GROUP), "large-buckets")
-    parts = F.ceil(F.coalesce("count", F.lit(1)) / GROUP)
-    dealt = hashed.join(large, "key", "left").withColumn("part", F.pmod(F.xxhash64("id", "key"), parts))
-    groups = dealt.groupBy("key", "part").agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+    dealt = (
+        hashed.join(large, "key", "left")
+        .withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / GROUP))
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .where("parts = 1 or part <> other")
+    )
+    groups = dealt.groupBy("key", F.least("part", "other"), F.greatest("part", "other")).agg(
+        F.collect_list(F.struct("id", "vector")).alias("members")
+    )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -38,6 +38,21 @@ def test_tight_groups_that_link_across_are_one_component(spark):
     assert [(row.n_links, row.component_id) for row in found] == [(15, 0)] * 16
 
 
+def test_lone_pairs_in_a_dense_region_are_all_found(spark):
+    random = np.random.default_rng(6)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=-1, keepdims=True)
+
+    one = unit(2 * unit(random.normal(size=64)) + unit(random.normal(size=(3000, 64))))
+    side = random.normal(size=one.shape)
+    side = unit(side - (side * one).sum(axis=1)[:, None] * one)
+    rows = np.vstack([one, 0.952 * one + np.sqrt(1 - 0.952**2) * side])
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = near_vectors.near_duplicates(table).orderBy("vec_id").collect()
+    assert [(row.n_links, row.component_id) for row in found] == [(1, i % 3000) for i in range(6000)]
+
+
 def test_top_products_equal_full_multiplication(spark):
     rows, whole = made_up_vectors()
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
