@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.components import components
@@ -175,6 +175,70 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("linked").alias("linked"))
 
 
+def _unit_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """``id`` and ``vector``, scaled to length 1, of all vectors that can link."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    whole = whole_vectors(table, id_column, vector_column).withColumn("length", length)
+    return whole.where("length > 0").select(
+        "id", F.transform("vector", lambda x: x / F.col("length")).alias("vector")
+    )
+
+
+def recall(
+    table: DataFrame,
+    found: DataFrame,
+    is_audited: Column,
+    threshold: float = 0.95,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> DataFrame:
+    """Compares the vectors of the rows in ``is_audited`` with all rows of ``table``.
+
+    Returns one row: ``links``, the number of links of those vectors, ``found``,
+    how many of them ``n_links`` counts in the result of :func:`near_duplicates`,
+    and ``recall``, their share (1 if there are no links). Ids must be unique. The
+    audited vectors are sent to every executor and meet every row, in blocks, so
+    they should be a sample of a large table.
+    """
+    unit = store(_unit_vectors(table, id_column, vector_column), "unit-vectors")
+    chosen = table.where(is_audited).select(F.col(id_column).alias("id"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = batch.column(1).value_lengths().to_numpy()
+            for width in np.unique(widths):
+                same = batch.filter(pa.array(widths == width))
+                for start in range(0, same.num_rows, GROUP):
+                    part = same.slice(start, GROUP)
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "width": pa.array([width], pa.int32()),
+                            "ids": [part.column(0).to_numpy().astype(np.int64).tobytes()],
+                            "rows": [_rows(part.column(1)).tobytes()],
+                        }
+                    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                ids = np.frombuffer(block["ids"], np.int64)
+                rows = np.frombuffer(block["rows"]).reshape(len(ids), -1)
+                others = np.frombuffer(block["other_rows"]).reshape(-1, rows.shape[1])
+                yield pa.RecordBatch.from_pydict({"id": ids, "links": (rows @ others.T >= threshold).sum(axis=1)})
+
+    kinds = "width int, ids binary, rows binary"
+    audited = unit.join(chosen, "id", "left_semi").select("id", "vector").mapInArrow(pack, kinds)
+    others = unit.select("id", "vector").mapInArrow(pack, kinds).select("width", F.col("rows").alias("other_rows"))
+    pairs = others.join(F.broadcast(audited), "width").select("ids", "rows", "other_rows")
+    links = pairs.mapInArrow(count, "id long, links long").groupBy("id").agg((F.sum("links") - 1).alias("links"))
+    counted = links.join(found.select(F.col(id_column).alias("id"), "n_links"), "id")
+    total = counted.agg(
+        F.coalesce(F.sum("links"), F.lit(0)).alias("links"),
+        F.coalesce(F.sum(F.least("links", "n_links")), F.lit(0)).alias("found"),
+    )
+    return total.withColumn("recall", F.when(F.col("links") > 0, F.col("found") / F.col("links")).otherwise(1.0))
+
+
 def near_duplicates(
     table: DataFrame,
     threshold: float = 0.95,
@@ -188,13 +252,9 @@ def near_duplicates(
     (whether that is its own). Vectors that are null, zero, or hold null or
     non-finite components link with nothing. Only vectors of the commonest
     length are compared. Every link is checked; one can be missed with a chance
-    of about :data:`MISSED`.
+    of about :data:`MISSED`; :func:`recall` measures the share found.
     """
-    whole = whole_vectors(table, id_column, vector_column)
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    unit = whole.withColumn("length", length).where("length > 0").select(
-        "id", F.transform("vector", lambda x: x / F.col("length")).alias("vector")
-    )
+    unit = _unit_vectors(table, id_column, vector_column)
     widths = unit.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width")
     width = (widths.first() or [1])[0]
     unit = store(unit.where(F.size("vector") == width), "unit-vectors")

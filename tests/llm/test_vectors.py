@@ -53,6 +53,19 @@ def test_lone_pairs_in_a_dense_region_are_all_found(spark):
     assert [(row.n_links, row.component_id) for row in found] == [(1, i % 3000) for i in range(6000)]
 
 
+def test_recall_is_the_share_of_links_found(spark):
+    rows, whole = made_up_vectors()
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    unit = np.array([vector for _, vector in rows[:whole]])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    result = [(i, int(n) - (i == 10)) for i, n in enumerate(links)]  # one link of vector 10 is left out
+    found = spark.createDataFrame(result, "vec_id long, n_links long")
+    audit = near_vectors.recall(table, found, F.col("vec_id") % 10 == 0).first()
+    wanted = int(links[::10].sum())
+    assert (audit.links, audit.found, audit.recall) == (wanted, wanted - 1, (wanted - 1) / wanted)
+
+
 def test_top_products_equal_full_multiplication(spark):
     rows, whole = made_up_vectors()
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
