@@ -8,6 +8,7 @@ Within a component all links are then counted exactly.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +31,14 @@ def _rows(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def _by_width(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors of a batch, those of each length apart."""
+    widths = batch.column(1).value_lengths().to_numpy()
+    for width in np.unique(widths):
+        same = batch.filter(pa.array(widths == width))
+        yield same.column(0).to_numpy().astype(np.int64), _rows(same.column(1))
+
+
 def _packed(rows: np.ndarray) -> pa.Array:
     """Each row as the bytes of its doubles."""
     ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1] * 8
@@ -63,25 +72,31 @@ def _tables(width: int, threshold: float) -> int:
     return int(np.ceil(np.log(MISSED) / np.log(1 - shared)))
 
 
-def _hashed(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each vector under one ``key`` per table, each table with a random rotation
-    of its own."""
-    turns = [
+@lru_cache(maxsize=4)
+def _rotations(width: int, threshold: float) -> list[np.ndarray]:
+    """A random rotation for each table."""
+    return [
         np.linalg.qr(np.random.default_rng(table).normal(size=(width, width)))[0]
         for table in range(_tables(width, threshold))
     ]
 
+
+def _hashed(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each vector under one ``key`` per table; only equal lengths (``width``)
+    share a bucket."""
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _rows(batch.column(1))
-            packed = _packed(rows)
-            for table, turn in enumerate(turns):
-                key = _buckets(rows @ turn) + table * 4 * width * width
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), batch.column(0), packed], names=["key", "id", "vector"]
-                )
+            for ids, rows in _by_width(batch):
+                width, packed = rows.shape[1], _packed(rows)
+                for table, turn in enumerate(_rotations(width, threshold)):
+                    key = _buckets(rows @ turn) + table * 4 * width * width
+                    columns = [np.full(len(ids), width, np.int32), key, ids]
+                    yield pa.RecordBatch.from_arrays(
+                        [*map(pa.array, columns), packed], names=["width", "key", "id", "vector"]
+                    )
 
-    return vectors.select("id", "vector").mapInArrow(keys, "key long, id long, vector binary")
+    return vectors.select("id", "vector").mapInArrow(keys, "width int, key long, id long, vector binary")
 
 
 def _joined(ids: np.ndarray, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -101,21 +116,21 @@ def _joined(ids: np.ndarray, rows: np.ndarray, threshold: float) -> tuple[np.nda
     return ids[roots[reached]], ids[reached]
 
 
-def _links(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
+def _links(vectors: DataFrame, threshold: float) -> DataFrame:
     """``a`` and ``b``: pairs that connect all vectors whose links were found.
 
     Large buckets are compared in parts, each of which meets every other.
     """
-    hashed = _hashed(vectors, width, threshold)
-    large = store(hashed.groupBy("key").count().where(F.col("count") > GROUP), "large-buckets")
+    hashed = _hashed(vectors, threshold)
+    large = store(hashed.groupBy("width", "key").count().where(F.col("count") > GROUP), "large-buckets")
     dealt = (
-        hashed.join(large, "key", "left")
+        hashed.join(large, ["width", "key"], "left")
         .withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / GROUP))
         .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .where("parts = 1 or part <> other")
     )
-    groups = dealt.groupBy("key", F.least("part", "other"), F.greatest("part", "other")).agg(
+    groups = dealt.groupBy("width", "key", F.least("part", "other"), F.greatest("part", "other")).agg(
         F.collect_list(F.struct("id", "vector")).alias("members")
     )
 
@@ -205,16 +220,14 @@ def recall(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            widths = batch.column(1).value_lengths().to_numpy()
-            for width in np.unique(widths):
-                same = batch.filter(pa.array(widths == width))
-                for start in range(0, same.num_rows, GROUP):
-                    part = same.slice(start, GROUP)
+            for ids, rows in _by_width(batch):
+                for start in range(0, len(ids), GROUP):
+                    part = slice(start, start + GROUP)
                     yield pa.RecordBatch.from_pydict(
                         {
-                            "width": pa.array([width], pa.int32()),
-                            "ids": [part.column(0).to_numpy().astype(np.int64).tobytes()],
-                            "rows": [_rows(part.column(1)).tobytes()],
+                            "width": pa.array([rows.shape[1]], pa.int32()),
+                            "ids": [ids[part].tobytes()],
+                            "rows": [rows[part].tobytes()],
                         }
                     )
 
@@ -250,20 +263,17 @@ def near_duplicates(
     Returns one row per row of ``table``: the id column, ``n_links`` (vectors
     linked directly), ``component_id`` (the smallest id reachable) and ``kept``
     (whether that is its own). Vectors that are null, zero, or hold null or
-    non-finite components link with nothing. Only vectors of the commonest
-    length are compared. Every link is checked; one can be missed with a chance
-    of about :data:`MISSED`; :func:`recall` measures the share found.
+    non-finite components link with nothing, nor do vectors of different lengths.
+    Every link is checked; one can be missed with a chance of about
+    :data:`MISSED`. :func:`recall` measures the share found.
     """
-    unit = _unit_vectors(table, id_column, vector_column)
-    widths = unit.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width")
-    width = (widths.first() or [1])[0]
-    unit = store(unit.where(F.size("vector") == width), "unit-vectors")
+    unit = store(_unit_vectors(table, id_column, vector_column), "unit-vectors")
 
     # Equal vectors are one node of the graph.
     equal = unit.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     nodes = store(equal.select(F.col("node").alias("id"), "vector", "copies"), "nodes")
 
-    groups = components(store(_links(nodes, width, threshold), "links"))
+    groups = components(store(_links(nodes, threshold), "links"))
     counted = _count_links(groups.join(nodes, "id"), threshold)
     known = (
         nodes.join(groups, "id", "left")

@@ -53,6 +53,14 @@ def test_lone_pairs_in_a_dense_region_are_all_found(spark):
     assert [(row.n_links, row.component_id) for row in found] == [(1, i % 3000) for i in range(6000)]
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [3.0, 0.0, -1.0], [2.0, 1.0], [2.0, 1.01], [1.0], [3.0], [-1.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = near_vectors.near_duplicates(table).orderBy("vec_id").collect()
+    assert [row.n_links for row in found] == [1, 1, 0, 1, 1, 1, 1, 0]
+    assert [row.component_id for row in found] == [0, 0, 2, 3, 3, 5, 5, 7]
+
+
 def test_recall_is_the_share_of_links_found(spark):
     rows, whole = made_up_vectors()
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
