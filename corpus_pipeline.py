@@ -31,9 +31,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group of exact and
-    near copies."""
-    first = jaccard.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    near copies. Only its text makes a row a copy: rows without a doc_id, or with one
+    that another text has too, count as documents of their own."""
+    content = F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")
+    rows = docs.withColumn("_row", F.md5(content))
+    groups = jaccard.similar_documents(rows, id_column="_row").join(
+        rows.select("_row", "doc_id").distinct(), "_row"
+    )
+    order = F.struct(F.isnull("doc_id"), "doc_id", "_row")
+    first = groups.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

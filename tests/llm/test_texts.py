@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from barcast.llm import jaccard, language, quality, secrets, toxicity
 from barcast.llm.labelled import held_out
 
@@ -136,3 +137,13 @@ def test_page_languages(spark, tables_root):
     assert len(rows) == pages.count() + 2 and all(0 < row.probability <= 1 for row in rows)
     same = [f'lang="{row.language}"' in row.html[:60] for row in rows if row.html]
     assert np.mean(same) > 0.9
+
+
+def test_copies_are_dropped_by_text_whatever_their_doc_id(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c", "d"))
+    rows = [(7, one), (7, one), (3, one), (None, two), (None, three), (5, three), (5, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(row) for row in kept.collect()} == {(3, one), (None, two), (5, three), (5, four)}
+    assert kept.count() == 4
