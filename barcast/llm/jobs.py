@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm import (
     byte_bpe,
+    first_fit,
     inner_products,
     jaccard,
     language,
@@ -27,6 +28,8 @@ from barcast.sources.tables import read_table
 
 #: Documents dealt to one packing group.
 DOCUMENTS_PER_GROUP = 20_000
+#: Bytes of text dealt to one group where ids travel with their documents.
+BYTES_PER_GROUP = 32 << 20
 
 
 def byte_bpe_round_trip(
@@ -139,3 +142,16 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every web page, from its text, markup and address."""
     letters = language.learn_letters(read_table(spark, tables_dir, "documents"))
     return language.identify(read_table(spark, tables_dir, "pages"), letters)
+
+
+def unpadded_sequences(
+    spark: SparkSession, tables_dir: str, vocabularies: str | None = None
+) -> DataFrame:
+    """Tokenise every document and pack all tokens into 2048-token sequences
+    without padding. Returns one row per piece, with the checksum of its ids."""
+    documents = read_table(spark, tables_dir, "documents")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    encoded = first_fit.token_ids(documents, vocabulary_path("byte_bpe_50k.tiktoken", vocabularies))
+    return first_fit.pack(encoded, 1 + size // BYTES_PER_GROUP).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

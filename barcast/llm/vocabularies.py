@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import struct
 from itertools import chain
 
+import tiktoken
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 #: Splits a text into the pieces that are encoded separately.
@@ -91,6 +93,34 @@ def file_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+@functools.cache
+def rank_encoding(path: str) -> tiktoken.Encoding:
+    """Byte-level BPE over a rank file, without special tokens."""
+    return tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={}
+    )
+
+
+@functools.cache
+def word_encoding(path: str) -> tiktoken.Encoding:
+    """The merges of a saved word vocabulary, for text whose pieces each end in
+    a space. The vocabulary marks the last token of a piece; as no piece holds a
+    space, that byte takes the mark's place. Ids are in order of the merges."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    mark, letters = model["end_of_word_suffix"], {c: bytes([b]) for b, c in enumerate(byte_letters())}
+
+    def spelled(token: str) -> bytes:
+        return b"".join(map(letters.__getitem__, token))
+
+    ranks = {
+        spelled(token.removesuffix(mark)) + b" " * token.endswith(mark): number
+        for token, number in model["vocab"].items()
+        if all(c in letters for c in token.removesuffix(mark)) and not token.startswith("<|")
+    }
+    return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
 class ChunkIds:
     """Ids of text chunks as packed little-endian uint32, remembered, for a
     tokenizer with a byte-level vocabulary that keeps or lowers case.
