@@ -14,14 +14,13 @@ matters, and no task ever holds more than its group.
 
 from __future__ import annotations
 
-import functools
-import re
-import zlib
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,36 +31,26 @@ SEQUENCES_PER_GROUP = 1 << 32
 
 TEXTS_AT_ONCE = 256
 
-_CLOSING_AFTER_SYMBOL = re.compile(r"[.,](?<=(?:[^\w\s]|[_\x1c-\x1fİ])[.,])[ \n]")
+#: The pieces that are encoded separately, after :func:`_lower`.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: Characters that some versions of Unicode don't know.
+_RARE = regex.compile(r"[^\0-\u052F\u2000-\u2070\u20A0-\u20BF\u3000-\u9FFF]")
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and case.
-
-    White space never joins two tokens there, so each word is encoded once and
-    remembered. A full stop or comma after a letter or digit is a token of its
-    own and is looked up apart from its word.
-    """
-
-    def __init__(self, path: str):
-        self._words = vocabularies.ChunkIds(vocabularies.file_tokenizer(path))
-
-    @staticmethod
-    def _split(text: str) -> list[str]:
-        if not _CLOSING_AFTER_SYMBOL.search(text):
-            text = text.replace(". ", " . ").replace(", ", " , ").replace(".\n", " . ")
-        # Python lowers a sigma by its neighbours, the tokenizer doesn't.
-        text = "Σ".join([part.lower() for part in text.split("Σ")])
-        return text.replace("\n", " ").split(" ")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each whole text."""
-        return self._words.pack([self._split(text) for text in texts])
+def _lower(text: str) -> str:
+    """Composed and in lower case, a sigma whatever its neighbours are."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-@functools.cache
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def encode_words(text: str, tokenizer_path: str) -> bytes:
+    """Packed ids of a text under a word vocabulary, which drops white space
+    and case."""
+    if _RARE.search(text):
+        whole = vocabularies.file_tokenizer(tokenizer_path).encode(text, add_special_tokens=False)
+        return vocabularies.pack_ids(whole.ids)
+    pieces = _PIECES.findall(_lower(text))
+    ids = vocabularies.word_encoding(tokenizer_path).encode_ordinary(" ".join([*pieces, ""]))
+    return vocabularies.pack_ids(ids)
 
 
 def token_pieces(
@@ -84,13 +73,12 @@ def token_pieces(
     end, step = vocabularies.pack_ids([end_id]), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(i, TEXTS_AT_ONCE)
                 rows, numbers, pieces = [], [], []
-                for row, packed in enumerate(encoder.encode(part.column(1).to_pylist())):
-                    packed += end
+                for row, text in enumerate(part.column(1).to_pylist()):
+                    packed = encode_words(text, tokenizer_path) + end
                     for number, at in enumerate(range(0, len(packed), step)):
                         rows.append(row)
                         numbers.append(number)

@@ -50,7 +50,7 @@ def test_word_encoder_equals_the_tokenizer():
     path = vocabularies.vocabulary_path("word_bpe_49k.json")
     texts = [text or "" for text in ODD] + random_texts(2000)
     plain = vocabularies.file_tokenizer(path).encode_batch(texts, add_special_tokens=False)
-    assert list(map(unpack, packing.WordEncoder(path).encode(texts))) == [e.ids for e in plain]
+    assert [unpack(packing.encode_words(text, path)) for text in texts] == [e.ids for e in plain]
 
 
 @pytest.mark.parametrize("seed", range(5))
