@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.storage import store
+from barcast.llm.storage import discard, store
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -33,7 +33,9 @@ def components(links: DataFrame) -> DataFrame:
             ),
             "components",
         )
-        changed = new.join(now, ["id", "component"], "left_anti").isEmpty()
+        settled = new.join(now, ["id", "component"], "left_anti").isEmpty()
+        discard(now)
         now = new
-        if changed:
+        if settled:
+            discard(both)
             return now

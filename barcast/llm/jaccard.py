@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.components import components
 from barcast.llm.shingles import mix, shingle_sets
-from barcast.llm.storage import store
+from barcast.llm.storage import discard, store
 
 TEXTS_AT_ONCE = 512
 #: Sets are compared with leaders for as long as one in so many finds a link.
@@ -106,8 +106,9 @@ def _sets(
     return kept.mapInArrow(build, f"id {kind}, n_shingles long, set_id long, {last}")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets reach the threshold."""
+def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame, order: np.ndarray, percent: int) -> DataFrame:
+    """Stores the pairs (``a``, ``b``) whose sets reach the threshold. Whole sets are
+    only made for the texts in pairs, one for each set."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,15 +120,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = members.join(paired, "set_id").groupBy("set_id").agg(F.min("text_id").alias("text_id"))
+    one_each = texts.join(wanted, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
+    sets = store(_sets(one_each, "text_id", "text", order), "shingle-sets")
     one = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("hashes_a"))
     other = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("hashes_b"))
-    return (
-        pairs.select("a", "b")
-        .join(one, "a")
-        .join(other, "b")
-        .select("a", "b", "hashes_a", "hashes_b")
-        .mapInArrow(check, "a long, b long")
-    )
+    compared = pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "hashes_a", "hashes_b")
+    links = store(compared.mapInArrow(check, "a long, b long"), "links")
+    discard(sets)
+    return links
 
 
 def _may_link(n: Column, place: Column, other_n: Column, other_place: Column, percent: int) -> Column:
@@ -220,44 +222,42 @@ def similar_documents(
     ``component_id``, the smallest id in its group. Two documents link when
     their shingle sets have a similarity of at least ``percent`` %. A text with
     fewer than five words has one shingle, one that is null or has no words has
-    none and links with nothing.
+    none and links with nothing. Repeated rows are linked, rows without an id link
+    others like any text but name no group; a group without ids has a null one.
     """
     order = _rare_first(docs, text_column)
-    indexed = store(_sets(docs, id_column, text_column, order, percent), "shingle-keys")
-    lists = indexed.select(
-        "set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("keys").alias("place", "key")
-    )
-    shared = (
-        lists.groupBy("key")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-        .where("low <> high")
-    )
-    lists = store(
-        lists.join(shared.select("key"), "key").distinct().withColumn("component", F.col("set_id")),
-        "shared-keys",
-    )
-
-    one_text = (
-        indexed.join(lists.select("set_id").distinct(), "set_id", "left_semi")
+    # Texts are told apart by their hash, as ids can be null or repeated.
+    texts = docs.select(F.xxhash64(text_column).alias("text_id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_id")).alias("row"), text_column)
+    indexed = store(_sets(rows, "row", text_column, order, percent), "shingle-keys")
+    members = store(indexed.select("id.id", "id.text_id", "n_shingles", "set_id"), "set-members")
+    # Equal sets are listed once.
+    keys = (
+        indexed.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("id").alias(id_column))
+        .agg(F.first("n_shingles").cast("int").alias("n"), F.first("keys").alias("keys"))
+        .select("set_id", "n", F.posexplode("keys").alias("place", "key"))
     )
-    texts = docs.select(id_column, text_column).join(one_text.select(id_column), id_column, "left_semi")
-    sets = store(_sets(texts, id_column, text_column, order).dropDuplicates(["set_id"]), "shingle-sets")
+    shared = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key")
+    lists = store(keys.join(shared, "key").withColumn("component", F.col("set_id")), "shared-keys")
+    discard(indexed)
 
     links, turn, many = None, 0, True
     while many:
         candidates = store(_leaders(_open_lists(lists, turn), percent), "candidates")
-        new = store(_linked(candidates, sets, percent), "links")
+        new = _linked(candidates, members, texts, order, percent)
         links = new if links is None else links.union(new)
-        lists = store(_with_component(lists, links), "shared-keys")
+        moved = store(_with_component(lists, links), "shared-keys")
         turn, many = turn + 1, new.count() * LEAST_GAIN > candidates.count()
+        discard(lists, candidates)
+        lists = moved
 
     across = store(_across(_open_lists(lists), percent), "candidates")
-    links = links.union(store(_linked(across, sets, percent), "links"))
+    links = links.union(_linked(across, members, texts, order, percent))
+    discard(lists, across)
 
     found = components(links).select(F.col("id").alias("set_id"), F.col("component").alias("group"))
-    grouped = indexed.select("id", "n_shingles", "set_id").join(found, "set_id", "left").withColumn(
+    grouped = members.select("id", "n_shingles", "set_id").join(found, "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id")
     )
     first = grouped.groupBy("group").agg(F.min("id").alias("component_id"))

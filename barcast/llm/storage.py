@@ -1,11 +1,14 @@
 """Intermediate tables in the folder that driver and executors share."""
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from barcast.session import shared_dir
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def store(table: DataFrame, name: str) -> DataFrame:
     """Writes a table below ``spark.checkpoint.dir`` and returns it read back.
@@ -16,4 +19,13 @@ def store(table: DataFrame, name: str) -> DataFrame:
     spark = table.sparkSession
     path = f"{shared_dir(spark)}/barcast-llm/{name}-{uuid.uuid4().hex}"
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables that :func:`store` returned, once nothing reads them any more."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
