@@ -26,15 +26,14 @@ _SPACE_IN_RUN = re.compile(r"\s | \s")
 
 
 class Encoder:
-    """Encodes and decodes by the ranks in a file."""
+    """Encodes by the ranks in a file."""
 
     def __init__(self, ranks_path: str):
         self._tokenizer = vocabularies.byte_level_tokenizer(ranks_path)
         self._words = vocabularies.ChunkIds(self._tokenizer, before=" ")
-        ranks = vocabularies.read_ranks(ranks_path)
-        self._bytes = {rank: token for token, rank in ranks.items()}
-        self._lengths = np.zeros(max(self._bytes) + 1, np.int64)
-        for rank, token in self._bytes.items():
+        tokens = _token_bytes(ranks_path)
+        self._lengths = np.zeros(max(tokens) + 1, np.int64)
+        for rank, token in tokens.items():
             self._lengths[rank] = len(token)
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -80,11 +79,17 @@ class Encoder:
             (character[ends - 1] + 1).astype("<u4").tobytes(),
         )
 
-    def decode(self, packed: bytes) -> bytes:
-        """Bytes that the ids stand for. A slice of a text's ids may begin or
-        end inside a character, so these aren't always valid UTF-8."""
-        ids = np.frombuffer(packed, "<u4").tolist()
-        return b"".join(map(self._bytes.__getitem__, ids))
+
+@functools.cache
+def _token_bytes(ranks_path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in vocabularies.read_ranks(ranks_path).items()}
+
+
+def decode(packed: bytes, ranks_path: str) -> bytes:
+    """Bytes that packed ids stand for. A slice of a text's ids may begin or end
+    inside a character, so these aren't always valid UTF-8."""
+    ids = np.frombuffer(packed, "<u4").tolist()
+    return b"".join(map(_token_bytes(ranks_path).__getitem__, ids))
 
 
 @functools.cache
@@ -141,16 +146,15 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     to string only what is a whole text.
     """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_path)
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = batch.column(batch.schema.get_field_index("ids"))
             decoded = [
-                None if ids is None else encoder.decode(ids)
+                None if ids is None else decode(ids, ranks_path)
                 for ids in packed.to_pylist()
             ]
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
     rest = encoded.drop("decoded")
     schema = StructType([*rest.schema, StructField("decoded", BinaryType())])
-    return rest.mapInArrow(decode, schema)
+    return rest.mapInArrow(decode_batches, schema)

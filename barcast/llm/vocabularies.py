@@ -22,7 +22,7 @@ SPLIT_PATTERN = (
 )
 
 #: Distinct chunks of text whose ids a worker remembers in each generation.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 100_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
