@@ -12,6 +12,7 @@ The queries are a stated set: they meet every block of vectors, in blocks.
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,14 +27,16 @@ LEADING = 16
 SEEDS = 4096
 
 
-def whole_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``id`` and ``vector`` (doubles) of the rows that have both and whose
-    components are all finite; an empty vector isn't one."""
-    vector = F.col(vector_column).cast("array<double>")
+def is_whole(vector: Column) -> Column:
+    """Whether a vector has components and all are finite; never null."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return table.select(F.col(id_column).alias("id"), vector.alias("vector")).where(
-        F.col("id").isNotNull() & (F.size("vector") > 0) & finite
-    )
+    return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
+
+
+def whole_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """``id`` and ``vector`` (doubles) of the rows that have an id and a whole vector."""
+    named = table.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    return named.where(F.col("id").isNotNull() & is_whole(F.col("vector")))
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -119,7 +122,7 @@ def _search(
 
 
 def _packed(vectors: DataFrame, width: int, size: int) -> DataFrame:
-    """Blocks of consecutive rows as packed ``ids``, ``rows`` and ``floors``."""
+    """Blocks of consecutive rows as packed ``ids`` and ``rows``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,13 +132,27 @@ def _packed(vectors: DataFrame, width: int, size: int) -> DataFrame:
                     {
                         "ids": [part.column(0).to_numpy().astype(np.int64).tobytes()],
                         "rows": [_matrix(part.column(1), width).tobytes()],
-                        "floors": [part.column(2).to_numpy().tobytes()],
                     }
                 )
 
-    return vectors.select("id", "vector", "floor").mapInArrow(
-        pack, "ids binary, rows binary, floors binary"
-    )
+    return vectors.select("id", "vector").mapInArrow(pack, "ids binary, rows binary")
+
+
+def _query_blocks(queries: DataFrame, width: int, blocks: int) -> DataFrame:
+    """All queries dealt to numbered blocks, however the table is stored."""
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "block": rows["block"].iloc[:1],
+                "query_ids": [rows["id"].to_numpy(np.int64).tobytes()],
+                "query_rows": [_matrix(pa.array(rows["vector"], pa.list_(pa.float64())), width).tobytes()],
+                "floors": [rows["floor"].to_numpy(float).tobytes()],
+            }
+        )
+
+    dealt = queries.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "vector", "floor")
+    return dealt.groupBy("block").applyInPandas(pack, "block long, query_ids binary, query_rows binary, floors binary")
 
 
 def top_products(
@@ -152,7 +169,8 @@ def top_products(
     Components are turned into whole numbers, ``floor(scale * x)``, so scores
     are exact and ties go to the smaller id. Rows that are null, or hold null or
     non-finite components, take no part. Shorter vectors end in zeros. Scores
-    must stay below 2**53, where doubles stop being exact.
+    must stay below 2**53, where doubles stop being exact. Repeated rows are candidates
+    of their own, but each query id is asked once, with the first of its vectors.
     """
     whole = whole_vectors(table.where(~F.isnull(id_column)), id_column, vector_column)
     scaled = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
@@ -161,7 +179,6 @@ def top_products(
     vectors = store(
         whole.withColumn("vector", scaled)
         .withColumn("length", length)
-        .withColumn("floor", F.lit(float("-inf")))
         .orderBy(F.desc("length")),
         "scaled-vectors",
     )
@@ -169,21 +186,16 @@ def top_products(
     rotation = _rotation(vectors, width)
 
     def best(candidates: DataFrame, queries: DataFrame) -> DataFrame:
-        blocks = _packed(queries, width, QUERIES_AT_ONCE).select(
-            F.monotonically_increasing_id().alias("block"),
-            F.col("ids").alias("query_ids"),
-            F.col("rows").alias("query_rows"),
-            "floors",
-        )
-        blocks = store(blocks, "queries")
-        numbers = [row[0] for row in blocks.select("block").collect()]  # 1 per 1024 queries
-        every = F.array(*map(F.lit, numbers)).cast("array<long>")
-        packed = _packed(candidates, width, 4 * VECTORS_AT_ONCE).drop("floors")
-        found = _search(packed.withColumn("block", F.explode(every)), blocks, rotation, k)
+        blocks = 1 + queries.count() // QUERIES_AT_ONCE
+        asked = _query_blocks(queries, width, blocks).hint("merge")  # copies are too large to broadcast
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+        packed = _packed(candidates, width, 4 * VECTORS_AT_ONCE).withColumn("block", every)
+        found = _search(packed, asked, rotation, k)
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
 
-    queries = vectors.join(chosen, "id", "left_semi")
+    queries = vectors.join(chosen, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = queries.withColumn("floor", F.lit(float("-inf")))
     longest = vectors.orderBy(F.desc("length"), "id").limit(SEEDS)
     seeds = best(longest, queries).where(F.col("rank") == k)
     floors = seeds.select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("seed"))
