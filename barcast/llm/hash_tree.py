@@ -44,7 +44,8 @@ def siblings_hash(path: Column) -> Column:
 
 
 def number_rows(table: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Stores ``table`` with ``position``, each row's place (from 0) in its group.
+    """Stores ``table`` with ``position``, each row's place (from 0) in its group, and
+    ``size``, the number of rows in the group.
 
     Rows are sorted in ranges over all groups, so a group that holds most rows is
     spread over many tasks; only the number of rows per range is summed up. Equal
@@ -63,12 +64,16 @@ def number_rows(table: DataFrame, group: str, order: Sequence[str]) -> DataFrame
         F.min("_place").alias("_first"), F.count("*").alias("_rows")
     )
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).withColumnRenamed(
-        "_range", "_in_range"
+    ranges = ranges.select(
+        "_group",
+        F.col("_range").alias("_in_range"),
+        "_first",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy("_group")).alias("size"),
     )
     same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_in_range"))
     position = F.col("_place") - F.col("_first") + F.col("_before")
-    return ranged.join(ranges, same).select(*table.columns, position.alias("position"))
+    return ranged.join(ranges, same).select(*table.columns, position.alias("position"), "size")
 
 
 def _climb(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
@@ -106,8 +111,8 @@ def _climb(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
 
 
 def hash_trees(leaves: DataFrame, fanout: int = 2) -> DataFrame:
-    """One tree of hashes per value of ``tree`` (never null), over rows with a ``position``
-    (from 0, without gaps) and a ``hash``.
+    """One tree of hashes per value of ``tree`` (never null), over rows with a ``hash``
+    and what :func:`number_rows` adds.
 
     While a tree has several nodes, every ``fanout`` consecutive ones, fewer at the
     end, become the hash of theirs. Adds ``root`` and ``path``, for each level what
@@ -117,8 +122,7 @@ def hash_trees(leaves: DataFrame, fanout: int = 2) -> DataFrame:
     while fanout ** (levels + 1) <= SLOTS:
         levels += 1
     slots = fanout**levels
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("size"))
-    nodes = leaves.select("tree", "position", "hash").join(sizes, "tree")
+    nodes = leaves.select("tree", "position", "hash", "size")
     rounds = []
     while not rounds or not nodes.where("size > 1").isEmpty():
         rounds.append(store(_climb(nodes, fanout, levels), "tree-nodes"))
@@ -158,7 +162,7 @@ def manifest(table: DataFrame, group: str, order: Sequence[str], leaf: str, fano
     )), "group", [f"order_{i}" for i in range(len(order) + 1)])
     # A group's tree is named by the group as text, marked so that null has a name too.
     name = F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit("-"))
-    rows = hash_trees(ordered.select("row", name.alias("tree"), "group", "position", F.col(f"row.{leaf}").alias("hash")), fanout)
+    rows = hash_trees(ordered.select("row", name.alias("tree"), "group", "position", "size", F.col(f"row.{leaf}").alias("hash")), fanout)
     rows = store(rows.select("row", "group", "tree", F.col("root").alias("subroot"), "path"), "rows-in-groups")
 
     groups = rows.groupBy("tree").agg(F.first("group").alias("group"), F.first("subroot").alias("hash"))
