@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.components import components
-from barcast.llm.inner_products import whole_vectors
+from barcast.llm.inner_products import is_whole, whole_vectors
 from barcast.llm.storage import store
 
 #: Chance that a link right at the threshold shares no bucket.
@@ -190,10 +190,13 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("linked").alias("linked"))
 
 
+def _length() -> Column:
+    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+
+
 def _unit_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id`` and ``vector``, scaled to length 1, of all vectors that can link."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    whole = whole_vectors(table, id_column, vector_column).withColumn("length", length)
+    whole = whole_vectors(table, id_column, vector_column).withColumn("length", _length())
     return whole.where("length > 0").select(
         "id", F.transform("vector", lambda x: x / F.col("length")).alias("vector")
     )
@@ -264,6 +267,7 @@ def near_duplicates(
     linked directly), ``component_id`` (the smallest id reachable) and ``kept``
     (whether that is its own). Vectors that are null, zero, or hold null or
     non-finite components link with nothing, nor do vectors of different lengths.
+    Repeated rows are vectors of their own, which link with each other.
     Every link is checked; one can be missed with a chance of about
     :data:`MISSED`. :func:`recall` measures the share found.
     """
@@ -284,10 +288,15 @@ def near_duplicates(
             (F.coalesce("linked", "copies") - 1).alias("n_links"),
         )
     )
-    rows = unit.join(known, "vector").select("id", "component_id", "n_links")
-    return table.select(F.col(id_column).alias("id")).join(rows, "id", "left").select(
+    linkable = unit.join(known, "vector").select("id", "component_id", "n_links")
+    others = (
+        table.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+        .where(F.col("id").isNull() | ~is_whole(F.col("vector")) | (_length() == 0))
+        .select("id", F.col("id").alias("component_id"), F.lit(0).alias("n_links"))
+    )
+    return linkable.union(others).select(
         F.col("id").alias(id_column),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "id").cast("long").alias("component_id"),
+        F.col("n_links").cast("long").alias("n_links"),
+        F.col("component_id").cast("long").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"),
     )

@@ -127,6 +127,18 @@ def test_similar_documents_equal_comparing_all_pairs(spark):
     assert [(row.n_shingles, row.component_id) for row in rows] == _groups(texts)
 
 
+def test_texts_without_an_id_link_others(spark):
+    words = [f"word{i}" for i in range(44)]
+    ends = words[:40], words[2:42], words[4:]  # the first and the last don't link
+    rows = [(7, ends[0]), (None, ends[1]), (3, ends[2]), (3, ends[2]), (None, []), (9, [])]
+    docs = spark.createDataFrame([(i, " ".join(text), "x") for i, text in rows], "doc_id long, text string, set_id string")
+    found = jaccard.similar_documents(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [
+        (0, 0, 0), (0, 36, 3), (3, 36, 3), (3, 36, 3), (7, 36, 3), (9, 0, 9),
+    ]
+    assert jaccard.similar_documents(docs.limit(0)).count() == 0
+
+
 def test_page_languages(spark, tables_root):
     letters = language.learn_letters(spark.read.parquet(f"{tables_root}/sf0.01/documents.parquet"))
     pages = spark.read.parquet(f"{tables_root}/sf0.01/pages.parquet")
@@ -147,3 +159,17 @@ def test_copies_are_dropped_by_text_whatever_their_doc_id(spark):
     assert kept.columns == docs.columns
     assert {tuple(row) for row in kept.collect()} == {(3, one), (None, two), (5, three), (5, four)}
     assert kept.count() == 4
+
+
+def test_stages_keep_extra_columns_and_take_empty_tables(spark):
+    # A made-up credential.
+    rows = [(1, "password = hunter2hunter2 and more words here", 44, "a", 0.5), (2, None, 0, "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, secrets string, score double")
+    redacted = corpus_pipeline.redact_secrets(spark, docs, "")
+    assert redacted.columns == docs.columns
+    first, second = redacted.orderBy("doc_id").collect()
+    assert "hunter2" not in first.text and first.n_chars == len(first.text) and first.secrets == "a"
+    assert tuple(second) == rows[1]
+    assert corpus_pipeline.drop_copies(spark, docs, "").columns == docs.columns
+    for stage in (corpus_pipeline.redact_secrets, corpus_pipeline.drop_copies, corpus_pipeline.pack_sequences):
+        assert stage(spark, docs.limit(0), "").count() == 0

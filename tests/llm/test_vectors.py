@@ -88,3 +88,17 @@ def test_top_products_equal_full_multiplication(spark):
         order = [i for i in np.lexsort((ids, -scores)) if i != query][:7]
         expected |= {(ids[query], rank + 1, ids[i], scores[i]) for rank, i in enumerate(order)}
     assert {(r.query_id, r.rank, r.vec_id, r.score) for r in found} == expected
+
+
+def test_repeated_rows_and_empty_tables(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (None, [1.0, 0.0]), (4, None), (4, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    near = near_vectors.near_duplicates(table).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in near) == [
+        (0, 0, None, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True),
+        (4, 0, 4, True), (4, 0, 4, True),
+    ]
+    top = inner_products.top_products(table, F.col("vec_id").isin(1, 2), k=2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in top) == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 1)]
+    assert near_vectors.near_duplicates(table.limit(0)).count() == 0
+    assert inner_products.top_products(table.limit(0), F.lit(True)).count() == 0
