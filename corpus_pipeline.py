@@ -17,16 +17,21 @@ from barcast.llm.vocabularies import vocabulary_path
 from barcast.sources.tables import read_table
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole ``row``, whatever else it holds."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity below 0.5."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model, output="_score").where("_score < 0.5").drop("_score")
+    return toxicity.score(_whole_rows(docs), model).where("score < 0.5").select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality of at least 0.3."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score(docs, model, output="_score").where("_score >= 0.3").drop("_score")
+    return quality.score(_whole_rows(docs), model).where("score >= 0.3").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,25 +39,21 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     near copies. Only its text makes a row a copy: rows without a doc_id, or with one
     that another text has too, count as documents of their own."""
     content = F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")
-    rows = docs.withColumn("_row", F.md5(content))
-    groups = jaccard.similar_documents(rows, id_column="_row").join(
-        rows.select("_row", "doc_id").distinct(), "_row"
-    )
-    order = F.struct(F.isnull("doc_id"), "doc_id", "_row")
-    first = groups.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(first.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    rows = _whole_rows(docs).withColumn("key", F.md5(content))
+    groups = jaccard.similar_documents(rows, id_column="key").join(rows.select("key", "doc_id").distinct(), "key")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "key")
+    first = groups.groupBy("component_id").agg(F.min_by("key", order).alias("key"))
+    return rows.join(first.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials and keys replaced by a mark."""
-    found = secrets.find_secrets(docs, keep=("text", "lang", "source", "n_chars"))
-    text = secrets.redact(F.col("text"), F.col("secrets"))
-    length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return (
-        found.withColumn("text", text)
-        .withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-        .select(docs.columns)
-    )
+    found = secrets.find_secrets(_whole_rows(docs), keep=("row",))
+    text = secrets.redact(F.col("row.text"), F.col("secrets"))
+    redacted = found.select("row.*", text.alias("_redacted"), (F.size("secrets") > 0).alias("_changed"))
+    length = F.when(F.col("_changed"), F.length("_redacted")).otherwise(F.col("n_chars"))
+    changed = {"text": F.col("_redacted"), "n_chars": length.cast(docs.schema["n_chars"].dataType)}
+    return redacted.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
