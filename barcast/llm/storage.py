@@ -25,7 +25,13 @@ def store(table: DataFrame, name: str) -> DataFrame:
 
 
 def discard(*tables: DataFrame) -> None:
-    """Deletes tables that :func:`store` returned, once nothing reads them any more."""
+    """Deletes tables that :func:`store` returned, once nothing reads them any more.
+
+    Spark deletes the shuffle files of finished steps when the driver's memory is
+    collected, which a large heap delays until disks are full; so that is done too.
+    """
     for table in tables:
         path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
         path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+    if tables:
+        tables[0].sparkSession._jvm.System.gc()
