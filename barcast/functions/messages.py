@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barcast import schemas
+from barcast.functions.json_text import STRICT_JSON, is_one_value
 from barcast.functions.numbers import text_to_double, text_to_int32
 from barcast.functions.times import epoch_to_timestamp, whole_epoch_seconds
 
@@ -18,6 +19,7 @@ def message_text(value: Column) -> Column:
 
 CORRUPT_FIELD = "_corrupt"
 QUOTED_TIME_FIELD = "_quoted_time"
+WHOLE_FIELD = "_whole"
 # Every field is read as text, so only JSON that is not an object lands in
 # the corrupt-record column (a typed field would also flag type mismatches).
 _PARSE_SCHEMA = T.StructType(
@@ -26,7 +28,10 @@ _PARSE_SCHEMA = T.StructType(
 # ``@timestamp`` written as a JSON string (a quoted number) is not a time.
 _QUOTED_TIME_REGEX = r'"@timestamp"\s*:\s*"'
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# In a flat object nothing but white space follows a closing brace, save in texts.
+_AFTER_BRACE_REGEX = r"\}\s*\S"
+
+_PARSE_OPTIONS = STRICT_JSON | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
 def parse_bar_message(text: Column) -> Column:
@@ -36,14 +41,19 @@ def parse_bar_message(text: Column) -> Column:
     column in a later ``select``: Spark then keeps one JSON parse per message
     instead of one per extracted field.
     """
+    # The costlier tests only run for the few messages that could fail them.
+    time_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$['@timestamp']", "variant"))
+    quoted = F.when(text.rlike(_QUOTED_TIME_REGEX), F.coalesce(time_kind == "STRING", F.lit(True)))
+    whole = F.when(text.rlike(_AFTER_BRACE_REGEX), is_one_value(text))
     return F.struct(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("j"),
-                    text.rlike(_QUOTED_TIME_REGEX).alias(QUOTED_TIME_FIELD))
+                    F.coalesce(quoted, F.lit(False)).alias(QUOTED_TIME_FIELD),
+                    F.coalesce(whole, F.lit(True)).alias(WHOLE_FIELD))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed text was a JSON object."""
     j = parsed.getField("j")
-    return j.isNotNull() & j.getField(CORRUPT_FIELD).isNull()
+    return j.isNotNull() & j.getField(CORRUPT_FIELD).isNull() & parsed.getField(WHOLE_FIELD)
 
 
 def decoded_fields(parsed: Column) -> dict[str, Column]:

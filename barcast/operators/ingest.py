@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast import schemas
+from barcast.functions.json_text import STRICT_JSON, is_one_value
 from barcast.functions.messages import encode_bar_message
 from barcast.functions.numbers import text_to_double, text_to_int32
 from barcast.functions.times import (bar_time_text, parse_bar_time, time_of_day_slot,
@@ -36,7 +37,8 @@ def unpack_feed_batches(feeds: DataFrame, source_tz: str = "UTC") -> DataFrame:
     are no records.
     """
     is_array = F.col("body").rlike(r"^\s*\[")  # from_json also takes a bare object
-    records = F.when(is_array, F.from_json(F.col("body"), schemas.FEED_BODY))
+    records = F.when(is_array & is_one_value(F.col("body")),
+                     F.from_json(F.col("body"), schemas.FEED_BODY, STRICT_JSON))
     exploded = (feeds.select("batch_id", F.posexplode(records).alias("record_pos", "r"))
                 .where(F.col("r").isNotNull()))
     r = F.col("r")
@@ -64,7 +66,8 @@ def flatten_responses(responses: DataFrame, source_tz: str = "UTC") -> DataFrame
     the entry's 0-based position in the series; ``source_tz`` names the
     zone of the bar-time keys.
     """
-    parsed = F.from_json(F.col("body"), schemas.QUOTE_RESPONSE)
+    parsed = F.when(is_one_value(F.col("body")),
+                    F.from_json(F.col("body"), schemas.QUOTE_RESPONSE, STRICT_JSON))
     exploded = responses.select(
         "response_id", "fetched_at",
         F.substring_index(F.col("file_name"), "_", 1).alias("symbol"),

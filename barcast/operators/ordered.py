@@ -68,6 +68,23 @@ def neighbour_value(df: DataFrame, keys: Sequence[str], chunk: Column,
             .drop("_chunk", "_val", "_near", "_edge", "_give", "_carry"))
 
 
+def rows_after(df: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[Column],
+               out: str, total: str) -> DataFrame:
+    """Add ``out``, how many rows of the same key follow each row in ``order``, and
+    ``total``, how many the key has. ``chunk`` and null keys are as in
+    :func:`neighbour_value`."""
+    keys = list(keys)
+    staged = _keyed(df.withColumn("_chunk", chunk), keys)
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    staged = staged.withColumn("_place", F.row_number().over(within))
+    from_here = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(0, Window.unboundedFollowing)
+    chunks = (staged.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+              .select(*keys, "_chunk", F.sum("_n").over(from_here).alias("_left"),
+                      F.sum("_n").over(Window.partitionBy(*keys)).alias(total)))
+    joined = staged.join(chunks, [*keys, "_chunk"])
+    return joined.withColumn(out, F.col("_left") - F.col("_place")).drop("_chunk", "_place", "_left")
+
+
 def nearest_known(df: DataFrame, keys: Sequence[str], chunk: Column, position: str,
                   values: Sequence[str]) -> DataFrame:
     """For each column ``v`` in ``values`` add ``_v_prev_pos/_v_prev_val``

@@ -40,10 +40,10 @@ def latest_models(registry: DataFrame) -> DataFrame:
     return best.select(*MODEL_COLUMNS)
 
 
-def linear_forecast(prefix: str = "c_") -> Column:
+def linear_forecast(prefix: str = "c_", intercept: str = "intercept") -> Column:
     """intercept + c_open open + c_high high + c_low low + c_close close,
     summed in that order; null with any null price, NaN with any NaN."""
-    total = F.col("intercept")
+    total = F.col(intercept)
     for name in schemas.FEATURES:
         total = total + F.col(f"{prefix}{name}") * F.col(name)
     return total

@@ -44,7 +44,7 @@ def align_previous_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.align_previous_forecast(scored)
 
 
-def _run_time() -> dt.datetime:
+def run_time() -> dt.datetime:
     """The run's processing time, truncated to the milliseconds documents keep."""
     now = dt.datetime.now(dt.timezone.utc)
     return now.replace(microsecond=now.microsecond // 1000 * 1000)
@@ -62,7 +62,7 @@ def write_documents(spark: SparkSession, docs_of, documents_path: str | None,
     scored once; lost cached blocks are recomputed from lineage.
     """
     documents_path = documents_path or f"{new_run_dir(spark, 'documents')}/stocks"
-    processed = _run_time()
+    processed = run_time()
     docs = docs_of(F.lit(processed).cast("timestamp"))
     if reused is not None:
         reused.persist(StorageLevel.MEMORY_AND_DISK)

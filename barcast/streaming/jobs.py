@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import schemas
+from barcast.functions.messages import encode_bar_message
 from barcast.operators import bars, ingest, messages, scoring
 from barcast.plans.forecasting import latest_models
 from barcast.plans.ingestion import MESSAGE_ID_FACTOR
@@ -24,6 +25,7 @@ from barcast.streaming.topics import read_bar_topic, read_feed_batches
 
 WATERMARK = "10 minutes"
 BAR_INTERVAL = dt.timedelta(minutes=5)
+CLOSING_TIME = "2900-01-01 00:00:00"
 
 
 class StreamRun:
@@ -208,6 +210,19 @@ def stream_align_forecast(spark: SparkSession, tables_dir: str, sink: str | None
     return spark.read.parquet(run.sink)
 
 
+def close_bar_topic(spark: SparkSession, tables_dir: str, topic_path: str) -> None:
+    """End a finite bar topic: publish a bar far in the future, for a symbol with a model.
+
+    It moves the watermark past every real bar, so the next run of an aligning stream
+    releases all bars that wait for a forecast. The bar itself keeps waiting and gives no
+    row. Bars published after it are dropped as late."""
+    symbol = latest_models(spark, tables_dir).where(F.col("symbol").isNotNull()).agg(F.min("symbol").alias("symbol"))
+    price = F.lit("0")
+    value = encode_bar_message(F.lit(CLOSING_TIME).cast("timestamp"), price, price, price, price, price, F.col("symbol"))
+    symbol.select(F.lit(-1).cast("long").alias("msg_id"), F.current_timestamp().alias("published_at"),
+                  F.encode(value, "UTF-8").alias("value")).write.mode("append").parquet(topic_path)
+
+
 def stream_drop_late(spark: SparkSession, tables_dir: str, sink: str | None = None,
                      checkpoint: str | None = None, topic_path: str | None = None,
                      max_files_per_trigger: int | None = None, trigger: dict | None = None,

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from barcast import schemas
@@ -299,3 +300,35 @@ def test_each_publishing_run_returns_its_own_rows(spark, tmp_path):
         run = ingestion.ingest_feed_batches(spark, str(tmp_path), str(tmp_path / "topic"))
         assert run.count() == 1
     assert spark.read.parquet(str(tmp_path / "topic")).count() == 2
+
+
+BAR = ('"open": "1", "high": "2", "low": "1", "close": "2", "volume": "3", "symbol": "A"')
+
+
+@pytest.mark.parametrize("text, decodes", [
+    ('{"@timestamp": 0, %s}' % BAR, True),
+    (' {"@timestamp": 0, %s} \n' % BAR, True),
+    ('{"@timestamp": 0, "note": "a } b", %s}' % BAR, True),
+    ('{"@timestamp": 0, "extra": {"@timestamp": "q"}, %s}' % BAR, True),
+    ('{"@timestamp": 0, %s}garbage' % BAR, False),
+    ('{"@timestamp": 0, %s}{"@timestamp": 0, %s}' % (BAR, BAR), False),
+    ('{"@timestamp": 0, %s}, 5' % BAR, False),
+    (('{"@timestamp": 0, %s}' % BAR).replace('"', "'"), False),
+])
+def test_only_one_strict_json_object_is_a_message(spark, text, decodes):
+    rows = spark.createDataFrame([(1, None, bytearray(text.encode()))], "msg_id long, published_at timestamp, value binary")
+    row = messages.decode_bar_messages(rows).first()
+    assert (row.symbol, row.bar_ts is not None, row.close) == (("A", True, 2.0) if decodes else (None, False, None))
+    assert messages.message_status(rows).first().status == ("ok" if decodes else "malformed")
+
+
+@pytest.mark.parametrize("after, quote, rows", [("", '"', 1), (" ", '"', 1), ("junk", '"', 0), ("[]", '"', 0), ("", "'", 0)])
+def test_bodies_with_more_than_one_json_value_give_no_rows(spark, after, quote, rows):
+    record = '{"1. open": "1", "symbol": "A", "event_time": "2025-06-02 10:00:00"}'
+    feed = f"[{record}]".replace('"', quote) + after
+    series = ('{"Time Series (5min)": {"2025-06-02 10:00:00": %s}}' % record).replace('"', quote) + after
+    feeds = spark.createDataFrame([(1, feed)], "batch_id long, body string")
+    responses = spark.createDataFrame([(1, "A_x.json", None, series)],
+                                      "response_id long, file_name string, fetched_at timestamp, body string")
+    assert ingest.unpack_feed_batches(feeds).count() == rows
+    assert ingest.flatten_responses(responses).count() == rows
