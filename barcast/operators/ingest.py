@@ -7,6 +7,8 @@ format whatever the origin.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,24 +59,24 @@ def extract_event_time(records: DataFrame) -> DataFrame:
                           parse_bar_time(F.col("event_time")).isNotNull().alias("ok"))
 
 
-def flatten_responses(responses: DataFrame, source_tz: str = "UTC") -> DataFrame:
+def flatten_responses(responses: DataFrame, source_tz: str = "UTC",
+                      keep: Sequence[str] = ("response_id", "fetched_at")) -> DataFrame:
     """One row per entry of each response's ``Time Series (5min)`` object.
 
     The symbol is the requested one, from the file name up to its first
     ``_``; ``Meta Data`` is ignored. Bodies that are not JSON or carry no
     series (error notes) give no rows. Values stay text; ``entry_pos`` is
     the entry's 0-based position in the series; ``source_tz`` names the
-    zone of the bar-time keys.
+    zone of the bar-time keys and ``keep`` the response's columns to repeat.
     """
     parsed = F.when(is_one_value(F.col("body")),
                     F.from_json(F.col("body"), schemas.QUOTE_RESPONSE, STRICT_JSON))
     exploded = responses.select(
-        "response_id", "fetched_at",
-        F.substring_index(F.col("file_name"), "_", 1).alias("symbol"),
+        *keep, F.substring_index(F.col("file_name"), "_", 1).alias("symbol"),
         F.posexplode(parsed.getField("Time Series (5min)")).alias("entry_pos", "bar_time", "v"))
     v = F.col("v")
     return exploded.select(
-        "response_id", "fetched_at", "symbol", "entry_pos",
+        *keep, "symbol", "entry_pos",
         parse_bar_time(F.col("bar_time"), source_tz).alias("bar_ts"),
         *_renamed_values(v))
 
@@ -161,3 +163,38 @@ def history_rows(flat: DataFrame) -> DataFrame:
     return (flat.where(F.col("bar_ts").isNotNull())
             .select("symbol", bar_time_text(F.col("bar_ts")).alias("time"),
                     "open", "high", "low", "close", "volume"))
+
+
+def replay_records(flat: DataFrame) -> DataFrame:
+    """Bars with a time as collector records: ``record_pos`` is the place in the batch of
+    their bar time, by symbol and then response."""
+    batch = Window.partitionBy("bar_ts").orderBy("symbol", "response_id", "entry_pos")
+    return flat.where(F.col("bar_ts").isNotNull()).select(
+        "bar_ts", (F.row_number().over(batch) - 1).alias("record_pos"), "response_id", "symbol",
+        bar_time_text(F.col("bar_ts")).alias("event_time"), *schemas.BAR_FIELDS)
+
+
+def record_batches(records: DataFrame) -> DataFrame:
+    """One collector batch per bar time: ``batch_id`` (rising with the time) and ``body``,
+    the records as a JSON array without their null fields."""
+    record = F.struct(*[F.col(c).alias(name) for c, name in zip(schemas.BAR_FIELDS, schemas.QUOTE_FIELDS)],
+                      "symbol", "event_time")
+    ordered = F.sort_array(F.collect_list(F.struct("record_pos", record.alias("record"))))
+    return records.groupBy(F.unix_seconds("bar_ts").alias("batch_id")).agg(
+        F.to_json(F.transform(ordered, lambda r: r["record"])).alias("body"))
+
+
+def compare_with_topic(api_bars: DataFrame, topic_bars: DataFrame) -> DataFrame:
+    """API bars (values as text) with ``status`` against the bar table of the topic:
+    ``incomplete``, ``missing`` there, ``same``, ``newer`` than there or ``older``."""
+    values = schemas.BAR_FIELDS
+    held = topic_bars.select("symbol", "bar_ts", "msg_id", "published_at", *[F.col(c).alias(f"topic_{c}") for c in values])
+    typed = {c: text_to_double(F.col(c)) for c in values[:4]} | {"volume": text_to_int32(F.col("volume"))}
+    incomplete, same = typed["volume"].isNull(), F.lit(True)
+    for name in values[:4]:
+        incomplete = incomplete | typed[name].isNull() | F.isnan(typed[name])
+    for name in values:
+        same = same & F.coalesce(typed[name] == F.col(f"topic_{name}"), F.lit(False))
+    status = (F.when(incomplete, "incomplete").when(F.col("msg_id").isNull(), "missing").when(same, "same")
+              .when(F.col("fetched_at") > F.col("published_at"), "newer").otherwise("older"))
+    return api_bars.join(held, ["symbol", "bar_ts"], "left").select(*api_bars.columns, "msg_id", status.alias("status"))

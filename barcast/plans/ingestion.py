@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barcast import schemas
 from barcast.operators import bars, ingest
+from barcast.plans import bar_topic
 from barcast.session import new_run_dir
 from barcast.sources import files, tables
 from barcast.sources.merged import read_merged, write_merged
@@ -115,3 +116,29 @@ def upsert_response_bars(spark: SparkSession, tables_dir: str, table_path: str |
     existing = read_merged(spark, table_path, schemas.RESPONSE_BAR_TABLE)
     write_merged(bars.merge_response_bars(typed, existing), table_path)
     return read_merged(spark, table_path, schemas.RESPONSE_BAR_TABLE)
+
+
+def republish_missing_bars(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
+    """Check the bar topic against the landed API responses, and publish again the bars
+    that it lacks or holds in an older version. Returns the status of every API bar."""
+    run_dir = new_run_dir(spark, "republish")
+    columns = ["symbol", "bar_ts", "fetched_at", "response_id", "entry_pos", *schemas.BAR_FIELDS]
+    timed = flatten_responses(spark, tables_dir).where(F.col("bar_ts").isNotNull())
+    api_bars = bars.latest_version(timed, ["symbol", "bar_ts"], ["fetched_at", "response_id"], columns)
+    compared = ingest.compare_with_topic(api_bars, bar_topic.upsert_bar_table(spark, tables_dir))
+    compared.write.parquet(f"{run_dir}/statuses")
+    compared = spark.read.parquet(f"{run_dir}/statuses")
+    wanted = compared.where(F.col("status").isin("missing", "newer")).drop("msg_id", "status")
+    _publish(wanted, "response_id", "entry_pos", topic_path or f"{run_dir}/bar_topic")
+    return compared.select("symbol", "bar_ts", "status", "response_id", "msg_id")
+
+
+def replay_responses_to_feed(spark: SparkSession, tables_dir: str, feeds_path: str | None = None) -> DataFrame:
+    """Replay landed API responses into the collector: one batch of raw records per bar
+    time over all symbols, posted in time order, which :func:`ingest_feed_batches` reads."""
+    feeds_path = feeds_path or f"{new_run_dir(spark, 'replay')}/quote_feeds.parquet"
+    records = ingest.replay_records(flatten_responses(spark, tables_dir))
+    (ingest.record_batches(records)
+     .select("batch_id", F.current_timestamp().alias("received_at"), F.lit("replay").alias("source"), "body")
+     .orderBy("batch_id").write.mode("append").parquet(feeds_path))
+    return records

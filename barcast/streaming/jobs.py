@@ -21,7 +21,7 @@ from barcast.sources.broadcast import maybe_broadcast
 from barcast.sources.documents import append_documents, ensure_document_table, read_documents
 from barcast.sources.merged import read_merged, write_merged
 from barcast.sources.models import path_exists
-from barcast.streaming.topics import read_bar_topic, read_feed_batches
+from barcast.streaming.topics import read_bar_topic, read_feed_batches, read_response_files
 
 WATERMARK = "10 minutes"
 BAR_INTERVAL = dt.timedelta(minutes=5)
@@ -327,6 +327,21 @@ def stream_ingest_feeds(spark: SparkSession, tables_dir: str, sink: str | None =
     return spark.read.parquet(run.sink).select(*ingest.FEED_COLUMNS)
 
 
+def stream_response_files(spark: SparkSession, landing_path: str, sink: str | None = None,
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                          trigger: dict | None = None) -> DataFrame:
+    """API response files picked up as they land, each once, and their bars published
+    as bar messages to a topic folder (the sink). Returns all bars published so far."""
+    run = StreamRun(spark, "response-files", sink, checkpoint)
+    responses = read_response_files(spark, landing_path, max_files_per_trigger)
+    flat = ingest.flatten_responses(responses, keep=("file_name", "file_path"))
+    published = flat.select(
+        "*", F.xxhash64("file_path", "entry_pos").alias("msg_id"), F.current_timestamp().alias("published_at"),
+        F.encode(ingest.bar_messages_of(flat), "UTF-8").alias("value"))
+    _file_sink(published, run, trigger)
+    return spark.read.parquet(run.sink).select("file_name", "symbol", "bar_ts", *schemas.BAR_FIELDS)
+
+
 def stream_feed_to_documents(spark: SparkSession, tables_dir: str, sink: str | None = None,
                              checkpoint: str | None = None, feeds_path: str | None = None,
                              max_files_per_trigger: int | None = None, trigger: dict | None = None,
