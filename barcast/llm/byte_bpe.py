@@ -116,20 +116,15 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_path)
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            columns = [
-                [
-                    packed
-                    for i in range(0, len(texts), TEXTS_AT_ONCE)
-                    for packed in encoder.encode(texts[i : i + TEXTS_AT_ONCE])
-                ]
-            ]
+        parts = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for part in parts:
+            texts = part.column(1).to_pylist()
+            columns = [encoder.encode(texts)]
             if offsets:
                 spans = map(encoder.character_spans, texts, columns[0])
                 columns += [list(x) for x in zip(*spans, strict=True)] or [[], []]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(x, pa.binary()) for x in columns)],
+                [part.column(0), *(pa.array(x, pa.binary()) for x in columns)],
                 names=[id_column, "ids", "starts", "ends"][: 1 + len(columns)],
             )
 
