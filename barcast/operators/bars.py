@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast import schemas
 from barcast.functions.times import utc_date
+from barcast.operators.history import complete_rows
 
 
 def latest_version(candidates: DataFrame, keys: list[str], rank: list[str],
@@ -51,6 +52,21 @@ def merge_response_bars(flat_typed: DataFrame, existing: DataFrame | None = None
     return latest_version(candidates, ["symbol", "bar_ts"], ["fetched_at", "response_id"], columns)
 
 
+def merge_sources(candidates: DataFrame) -> DataFrame:
+    """One complete bar per symbol and time, from any source: the one received last.
+
+    Bars of history files have no ``received_at`` and count as received before all
+    others. Ties go to the topic before API responses, then to the higher
+    ``source_id``. Bars without all four prices never replace a complete one.
+    Merging again, or in several batches of any order, gives the same table.
+    """
+    columns = [f.name for f in schemas.PRICE_SERIES.fields]
+    trust = F.array_position(F.array(*map(F.lit, ("history", "response", "message"))), F.col("source"))
+    complete = complete_rows(candidates, "bar_ts").where(F.col("symbol").isNotNull()).withColumn("trust", trust)
+    return latest_version(complete, ["symbol", "bar_ts"], ["received_at", "trust", "source_id"],
+                          [*columns, "trust"]).select(*columns)
+
+
 def daily_bars(bars: DataFrame) -> DataFrame:
     """One open, high, low, close and volume bar per symbol and UTC day, from
     bars with one row per symbol and time. Bars without all four prices are left

@@ -112,6 +112,15 @@ def attach_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return join_small(rows, locs, "symbol")
 
 
+def missing_documents(scored: DataFrame, locations: DataFrame, index: DataFrame, id_col: str,
+                      processed_at: Column) -> DataFrame:
+    """Documents of scored bars, one per bar and distinct location, that ``index`` lacks:
+    none there has the same symbol, bar time and location, whatever its values."""
+    places = locations.where(F.col("location").isNotNull()).distinct()
+    documents = documents_from_scored(scored, places, id_col, processed_at=processed_at)
+    return documents.join(index, ["symbol", "original_timestamp", "location"], "left_anti")
+
+
 def document_fields(aligned: DataFrame) -> DataFrame:
     """Per-bar document fields: the bar time text and the difference (the
     bar time itself is kept for event-time operators downstream).

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions import geo
 from barcast.operators import reports
 from barcast.sources import tables
 
@@ -21,6 +22,9 @@ from barcast.sources import tables
 DEFAULT_SYMBOL = "zq9xk"
 DEFAULT_ZOOM = 3
 WORLD = (-90.0, 90.0, -180.0, 180.0)
+# The saved view of the error map: south, north, west, east, and its zoom.
+SAVED_VIEW = (-66.51326, 85.05113, -270.0, 360.0)
+SAVED_ZOOM = 1
 
 
 def read_forecast_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,6 +145,19 @@ def difference_map(spark: SparkSession, tables_dir: str, t0: dt.datetime | None
                          "tile_z", "tile_x", "tile_y")
 
 
+def difference_map_viewport(spark: SparkSession, tables_dir: str, south: float = SAVED_VIEW[0],
+                            north: float = SAVED_VIEW[1], west: float = SAVED_VIEW[2],
+                            east: float = SAVED_VIEW[3], zoom: int = SAVED_ZOOM) -> DataFrame:
+    """The error map in a view that may be wider than the world, so that ``copies`` of a
+    point show. Each document is one row and counts once for the colour range."""
+    points = reports.with_points(read_forecast_docs(spark, tables_dir))
+    shown = (points.withColumn("copies", geo.copies_in_view(F.col("lon"), west, east))
+             .where(F.col("lat").between(south, north) & (F.col("copies") > 0)))
+    return reports.with_tiles(reports.scale_difference(shown), zoom).select(
+        "doc_id", "symbol", "location", "lat", "lon", "copies", "difference", "scaled",
+        "tile_z", "tile_x", "tile_y")
+
+
 def map_tile_counts(spark: SparkSession, tables_dir: str, t0: dt.datetime | None = None,
                     t1: dt.datetime | None = None, zoom: int = DEFAULT_ZOOM) -> DataFrame:
     """Documents and mean error per map tile at ``zoom``."""

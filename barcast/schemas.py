@@ -72,6 +72,20 @@ RESPONSE_BAR_TABLE = T.StructType([
     T.StructField("volume", T.IntegerType()),
 ])
 
+# Bars merged from history, API responses and the topic: the version received last.
+PRICE_SERIES = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("bar_ts", T.TimestampType()),
+    T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.IntegerType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("source_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 # The history CSV layout the training job reads (all text on disk).
 HISTORY_CSV_COLUMNS = ("time", "open", "high", "low", "close", "volume")
 HISTORY_CSV_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in HISTORY_CSV_COLUMNS])
