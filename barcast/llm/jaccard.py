@@ -232,22 +232,24 @@ def similar_documents(
     indexed = store(_sets(rows, "row", text_column, order, percent), "shingle-keys")
     members = store(indexed.select("id.id", "id.text_id", "n_shingles", "set_id"), "set-members")
     # Equal sets are listed once.
-    keys = (
+    distinct = store(
         indexed.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.first("n_shingles").cast("int").alias("n"), F.first("keys").alias("keys"))
-        .select("set_id", "n", F.posexplode("keys").alias("place", "key"))
+        .agg(F.first("n_shingles").cast("int").alias("n"), F.first("keys").alias("keys")),
+        "distinct-sets",
     )
-    shared = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key")
-    lists = store(keys.join(shared, "key").withColumn("component", F.col("set_id")), "shared-keys")
     discard(indexed)
+    keys = distinct.select("set_id", "n", F.posexplode("keys").alias("place", "key"))
+    shared = store(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key"), "shared-keys")
+    lists = store(keys.join(shared, "key").withColumn("component", F.col("set_id")), "lists")
+    discard(distinct, shared)
 
     links, turn, many = None, 0, True
     while many:
         candidates = store(_leaders(_open_lists(lists, turn), percent), "candidates")
         new = _linked(candidates, members, texts, order, percent)
         links = new if links is None else links.union(new)
-        moved = store(_with_component(lists, links), "shared-keys")
+        moved = store(_with_component(lists, links), "lists")
         turn, many = turn + 1, new.count() * LEAST_GAIN > candidates.count()
         discard(lists, candidates)
         lists = moved
