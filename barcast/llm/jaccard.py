@@ -121,14 +121,16 @@ def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame, order: np.nd
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = members.join(paired, "set_id").groupBy("set_id").agg(F.min("text_id").alias("text_id"))
+    one_text = members.join(paired, "set_id").groupBy("set_id").agg(F.min("text_id").alias("text_id"))
+    # As a table its size is known, so Spark shuffles all texts only if the ids don't fit.
+    wanted = store(one_text.select("text_id"), "wanted-texts")
     one_each = texts.join(wanted, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
     sets = store(_sets(one_each, "text_id", "text", order), "shingle-sets")
     one = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("hashes_a"))
     other = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("hashes_b"))
     compared = pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "hashes_a", "hashes_b")
     links = store(compared.mapInArrow(check, "a long, b long"), "links")
-    discard(sets)
+    discard(sets, wanted)
     return links
 
 
