@@ -70,17 +70,27 @@ def _evidence(text: Column, letters: dict[str, np.ndarray]) -> Column:
     return likelihoods(text)
 
 
-def _smoothed(counts: DataFrame, by: list[str], wider: DataFrame, wider_by: list[str]) -> DataFrame:
-    """Shares of the languages in each group, smoothed towards a wider one."""
-    own = counts.groupBy(*by, "language").agg(F.sum("weight").alias("n"), F.sum("pages").alias("all"))
-    share = (F.col("n") + SMOOTHING * F.col("wider")) / (F.col("all") + SMOOTHING)
-    joined = own.join(wider.withColumnRenamed("prior", "wider"), [*wider_by, "language"])
-    return joined.select(*by, "language", share.alias("prior"))
+def _totals(counts: DataFrame, by: list[str], level: str) -> DataFrame:
+    """The weight of each language and the number of pages in each group."""
+    return counts.groupBy(*by, "language").agg(
+        F.sum("weight").alias(f"{level}_weight"), F.sum("pages").alias(f"{level}_pages")
+    )
+
+
+def _prior(languages: int) -> Column:
+    """A language's share among the other pages of the host, smoothed towards that of
+    the address suffix, of all pages and of an even guess. The page itself isn't
+    counted, so that a host with one page doesn't confirm it."""
+    prior = F.lit(1 / languages)
+    for level in ("overall", "suffix", "host"):
+        others = F.greatest(F.col(f"{level}_weight") - F.col("weight"), F.lit(0.0))
+        prior = (others + SMOOTHING * prior) / (F.col(f"{level}_pages") - 1 + SMOOTHING)
+    return prior
 
 
 def identify(pages: DataFrame, letters: dict[str, np.ndarray]) -> DataFrame:
     """``page_id``, ``language`` and ``probability`` of every page (columns
-    ``page_id``, ``url`` and ``html``; ids are unique).
+    ``page_id``, ``url`` and ``html``). Repeated rows are pages of their own.
 
     A page without text or address is judged by the evidence that is left; at
     equal probabilities the first language by name wins. Without any known
@@ -93,6 +103,7 @@ def identify(pages: DataFrame, letters: dict[str, np.ndarray]) -> DataFrame:
     declared = F.lower(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
     names = F.array(*map(F.lit, letters))
     scored = pages.select(
+        F.monotonically_increasing_id().alias("row"),
         "page_id",
         host.alias("host"),
         F.substring_index(host, ".", -1).alias("suffix"),
@@ -102,7 +113,7 @@ def identify(pages: DataFrame, letters: dict[str, np.ndarray]) -> DataFrame:
     total = F.expr("aggregate(text, 0D, (a, x) -> a + exp(x))")
     each = store(
         scored.withColumn("total", total)
-        .select("page_id", "host", "suffix", "declared", "total", F.posexplode("text").alias("number", "evidence"))
+        .select("row", "page_id", "host", "suffix", "declared", "total", F.posexplode("text").alias("number", "evidence"))
         .withColumn("language", F.element_at(names, F.col("number") + 1))
         .withColumn("weight", F.exp("evidence") / F.col("total"))
         .drop("number", "total"),
@@ -111,10 +122,11 @@ def identify(pages: DataFrame, letters: dict[str, np.ndarray]) -> DataFrame:
     counts = each.groupBy("host", "suffix", "declared", "language").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("pages")
     )
-    even = counts.select("language").distinct().withColumn("prior", F.lit(1 / len(letters)))
-    overall = _smoothed(counts, [], even, [])
-    by_suffix = _smoothed(counts, ["suffix"], overall, [])
-    by_host = _smoothed(counts, ["host", "suffix"], by_suffix, ["suffix"])
+    priors = (
+        _totals(counts, ["host", "suffix"], "host")
+        .join(_totals(counts, ["suffix"], "suffix"), ["suffix", "language"])
+        .join(_totals(counts, [], "overall"), "language")
+    )
 
     # How often pages in a language declare each language.
     said = counts.groupBy("declared", "language").agg(F.sum("weight").alias("n"))
@@ -122,12 +134,13 @@ def identify(pages: DataFrame, letters: dict[str, np.ndarray]) -> DataFrame:
     reliable = said.join(in_all, "language").select(
         "declared", "language", ((F.col("n") + 0.1) / (F.col("all") + 1)).alias("said")
     )
-    fused = F.col("evidence") + F.log("said") + F.log("prior")
+    fused = F.col("evidence") + F.log("said") + F.log(_prior(len(letters)))
     posterior = (
         each.join(reliable, ["declared", "language"])
-        .join(by_host, ["host", "suffix", "language"])
-        .groupBy("page_id")
+        .join(priors, ["host", "suffix", "language"])
+        .groupBy("row")
         .agg(
+            F.first("page_id").alias("page_id"),
             F.min(F.struct((-fused).alias("against"), "language")).alias("best"),
             F.sum(F.exp(fused)).alias("total"),
         )

@@ -151,6 +151,38 @@ def test_page_languages(spark, tables_root):
     assert np.mean(same) > 0.9
 
 
+def test_page_languages_equal_a_plain_fusion(spark):
+    random = np.random.default_rng(3)
+    letters = {name: np.log(random.dirichlet(np.ones(language.BUCKETS))) for name in ("de", "en", "fr")}
+    # Pages made up for the test: one host with one page, two suffixes, a repeated row and no address.
+    rows = [(1, "a.de", "de", "ein kurzer Text"), (2, "a.de", "de", "noch ein Text"), (3, "b.de", "en", "some words"),
+            (4, "c.com", "en", "more of these words"), (4, "c.com", "en", "more of these words"),
+            (5, "c.com", "", "encore des mots"), (None, "", "fr", "mots")]
+    pages = spark.createDataFrame(
+        [(number, f"http://{host}/x" if host else None, f'<html lang="{said}">{text}') for number, host, said, text in rows],
+        "page_id long, url string, html string")
+
+    evidence = []
+    for *_, text in rows:
+        triples = language._triples(" " + text)
+        sums = np.array([letters[name][triples].sum() for name in letters])
+        sums *= min(1, language.FULL_TRIPLES / len(triples))
+        evidence.append(sums - sums.max())
+    weights = np.array([np.exp(e) / np.exp(e).sum() for e in evidence])
+    expected = []
+    for i, (number, host, said, _) in enumerate(rows):
+        others = [j for j in range(len(rows)) if j != i]
+        prior = np.full(3, 1 / 3)
+        for group in (others, [j for j in others if rows[j][1].split(".")[-1] == host.split(".")[-1]],
+                      [j for j in others if rows[j][1] == host]):
+            prior = (weights[group].sum(axis=0) + language.SMOOTHING * prior) / (len(group) + language.SMOOTHING)
+        declared = weights[[j for j in range(len(rows)) if rows[j][2] == said]].sum(axis=0)
+        fused = np.exp(evidence[i]) * (declared + 0.1) / (weights.sum(axis=0) + 1) * prior
+        expected.append((str(number), list(letters)[fused.argmax()], round(fused.max() / fused.sum(), 9)))
+    found = language.identify(pages, letters).collect()
+    assert sorted((str(r.page_id), r.language, round(r.probability, 9)) for r in found) == sorted(expected)
+
+
 def test_copies_are_dropped_by_text_whatever_their_doc_id(spark):
     one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c", "d"))
     rows = [(7, one), (7, one), (3, one), (None, two), (None, three), (5, three), (5, four)]
