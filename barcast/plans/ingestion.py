@@ -16,23 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import schemas
+from barcast.functions.messages import message_id
 from barcast.operators import bars, ingest
 from barcast.plans import bar_topic
 from barcast.session import new_run_dir
 from barcast.sources import files, tables
 from barcast.sources.merged import read_merged, write_merged
 
-# Message ids of published records: the batch or response id times this
-# factor plus the record's position in it, so ids rise in publish order.
-MESSAGE_ID_FACTOR = 1_000_000
-
 
 def _publish(rows: DataFrame, id_col: str, pos_col: str, topic_path: str) -> DataFrame:
     """Append bar messages to the topic as a run of their own, and return only
     that run's rows."""
     published = rows.select(
         "*",
-        (F.col(id_col) * F.lit(MESSAGE_ID_FACTOR) + F.col(pos_col)).alias("msg_id"),
+        message_id(F.col(id_col), F.col(pos_col)).alias("msg_id"),
         F.current_timestamp().alias("published_at"),
         F.encode(ingest.bar_messages_of(rows), "UTF-8").alias("value"))
     run_path = f"{topic_path}/run={uuid.uuid4().hex}"

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import schemas
-from barcast.functions.messages import encode_bar_message
+from barcast.functions.messages import encode_bar_message, message_id
 from barcast.operators import bars, ingest, messages, scoring
 from barcast.plans.forecasting import latest_models
-from barcast.plans.ingestion import MESSAGE_ID_FACTOR
 from barcast.session import new_run_dir
 from barcast.sources import tables
 from barcast.sources.broadcast import maybe_broadcast
@@ -310,7 +309,7 @@ def stream_minute_series(spark: SparkSession, tables_dir: str, sink: str | None
 def _publish_records(records: DataFrame) -> DataFrame:
     return records.select(
         "*",
-        (F.col("batch_id") * F.lit(MESSAGE_ID_FACTOR) + F.col("record_pos")).alias("msg_id"),
+        message_id(F.col("batch_id"), F.col("record_pos")).alias("msg_id"),
         F.current_timestamp().alias("published_at"),
         F.encode(ingest.bar_messages_of(records), "UTF-8").alias("value"))
 
