@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.functions.messages import message_id
-from barcast.plans import ingestion
+from barcast.plans import forecasting, ingestion
 
 LARGE = 2 ** 62
 T0 = dt.datetime(2025, 6, 2, 10, 0)
@@ -43,3 +43,8 @@ def test_ids_rise_in_publish_order_and_are_never_shared(spark):
 
 def test_batches_with_large_ids_are_published(spark, tables):
     assert {r.batch_id for r in ingestion.ingest_feed_batches(spark, tables).collect()} == {LARGE, LARGE + 1}
+
+
+def test_documents_of_batches_with_large_ids(spark, tables):
+    documents = forecasting.feed_forecast_documents(spark, tables).orderBy("original_timestamp").collect()
+    assert [d.prediction for d in documents] == [None, 2.0]
