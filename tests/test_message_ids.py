@@ -48,3 +48,7 @@ def test_batches_with_large_ids_are_published(spark, tables):
 def test_documents_of_batches_with_large_ids(spark, tables):
     documents = forecasting.feed_forecast_documents(spark, tables).orderBy("original_timestamp").collect()
     assert [d.prediction for d in documents] == [None, 2.0]
+
+
+def test_responses_with_large_ids_are_published(spark, tables):
+    assert ingestion.ingest_quote_responses(spark, tables).count() == 2
