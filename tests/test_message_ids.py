@@ -52,3 +52,9 @@ def test_documents_of_batches_with_large_ids(spark, tables):
 
 def test_responses_with_large_ids_are_published(spark, tables):
     assert ingestion.ingest_quote_responses(spark, tables).count() == 2
+
+
+def test_missing_bars_of_responses_with_large_ids_are_published(spark, tables, tmp_path):
+    topic = str(tmp_path / "topic")
+    assert [r.status for r in ingestion.republish_missing_bars(spark, tables, topic).collect()] == ["missing"] * 2
+    assert spark.read.parquet(topic).select("msg_id").distinct().count() == 2
