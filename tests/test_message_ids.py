@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.messages import message_id
 from barcast.plans import forecasting, ingestion
+from barcast.streaming import jobs
 
 LARGE = 2 ** 62
 T0 = dt.datetime(2025, 6, 2, 10, 0)
@@ -58,3 +59,7 @@ def test_missing_bars_of_responses_with_large_ids_are_published(spark, tables, t
     topic = str(tmp_path / "topic")
     assert [r.status for r in ingestion.republish_missing_bars(spark, tables, topic).collect()] == ["missing"] * 2
     assert spark.read.parquet(topic).select("msg_id").distinct().count() == 2
+
+
+def test_streamed_batches_with_large_ids_are_published(spark, tables):
+    assert jobs.stream_ingest_feeds(spark, tables).count() == 2
