@@ -63,3 +63,7 @@ def test_missing_bars_of_responses_with_large_ids_are_published(spark, tables, t
 
 def test_streamed_batches_with_large_ids_are_published(spark, tables):
     assert jobs.stream_ingest_feeds(spark, tables).count() == 2
+
+
+def test_streamed_documents_of_batches_with_large_ids(spark, tables):
+    assert [d.prediction for d in jobs.stream_feed_to_documents(spark, tables).collect()] == [2.0]
