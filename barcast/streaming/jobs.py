@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,17 @@ class StreamRun:
         self.checkpoint = checkpoint or f"{base}/checkpoint"
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting for the time of a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def _run(writer, trigger: dict | None, state_partitions: int | None = None) -> None:
     """Start and wait. ``state_partitions`` fixes the number of state (and
     shuffle) partitions of a new query; it is recorded in the checkpoint at
@@ -276,7 +289,10 @@ def stream_forecast_documents(spark: SparkSession, tables_dir: str, sink: str |
     docs = _as_documents(_documents_stream(spark, tables_dir, run, decoded, watermark))
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        append_documents(batch, run.sink, run=f"{_stream_name(batch.sparkSession, run)}-{batch_id}")
+        # Spark turns adaptive execution off in streams with state. Without it the write isn't
+        # rebalanced, and each state partition leaves a small file for every date.
+        with _setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            append_documents(batch, run.sink, run=f"{_stream_name(batch.sparkSession, run)}-{batch_id}")
 
     _run(docs.writeStream.foreachBatch(append_batch).option("checkpointLocation", run.checkpoint),
          trigger, state_partitions)

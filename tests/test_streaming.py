@@ -183,3 +183,12 @@ def test_a_sink_needs_its_checkpoint(spark, tmp_path, tables_root):
     for only in ({"sink": str(tmp_path / "s")}, {"checkpoint": str(tmp_path / "c")}):
         with pytest.raises(ValueError):
             jobs.stream_decode_bars(spark, tables_root, **only)
+
+
+def test_streamed_documents_of_a_date_share_a_file(spark, tmp_path, model_tables):
+    topic, sink = str(tmp_path / "topic"), tmp_path / "sink"
+    land(spark, topic, [message(i, 5 * i + 1440 * day, 100.0) for day in range(3) for i in range(12)])
+    documents = jobs.stream_forecast_documents(spark, model_tables, str(sink), str(tmp_path / "ckpt"), topic_path=topic)
+    assert documents.where("prediction is not null").count() == 33
+    for run in sink.glob("run=*"):
+        assert all(len(list(date.glob("*.parquet"))) == 1 for date in run.glob("bar_date=*"))
