@@ -353,7 +353,10 @@ def stream_response_files(spark: SparkSession, landing_path: str, sink: str | No
     published = flat.select(
         "*", F.xxhash64("file_path", "entry_pos").alias("msg_id"), F.current_timestamp().alias("published_at"),
         F.encode(ingest.bar_messages_of(flat), "UTF-8").alias("value"))
-    _file_sink(published, run, trigger)
+    # Spark lists the new files with a task for each, up to 10,000; a few per core do.
+    tasks = str(4 * spark.sparkContext.defaultParallelism)
+    with _setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        _file_sink(published, run, trigger)
     return spark.read.parquet(run.sink).select("file_name", "symbol", "bar_ts", *schemas.BAR_FIELDS)
 
 
