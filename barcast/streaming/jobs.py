@@ -6,8 +6,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from barcast import schemas
 from barcast.functions.messages import encode_bar_message, message_id
 from barcast.operators import bars, ingest, messages, scoring
 from barcast.plans.forecasting import latest_models
-from barcast.session import new_run_dir
+from barcast.session import new_run_dir, setting
 from barcast.sources import tables
 from barcast.sources.broadcast import maybe_broadcast
 from barcast.sources.documents import append_documents, ensure_document_table, read_documents
@@ -44,17 +42,6 @@ class StreamRun:
         self.checkpoint = checkpoint or f"{base}/checkpoint"
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """A session setting for the time of a block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, previous)
-
-
 def _run(writer, trigger: dict | None, state_partitions: int | None = None) -> None:
     """Start and wait. ``state_partitions`` fixes the number of state (and
     shuffle) partitions of a new query; it is recorded in the checkpoint at
@@ -291,7 +278,7 @@ def stream_forecast_documents(spark: SparkSession, tables_dir: str, sink: str |
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off in streams with state. Without it the write isn't
         # rebalanced, and each state partition leaves a small file for every date.
-        with _setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
             append_documents(batch, run.sink, run=f"{_stream_name(batch.sparkSession, run)}-{batch_id}")
 
     _run(docs.writeStream.foreachBatch(append_batch).option("checkpointLocation", run.checkpoint),
@@ -355,7 +342,7 @@ def stream_response_files(spark: SparkSession, landing_path: str, sink: str | No
         F.encode(ingest.bar_messages_of(flat), "UTF-8").alias("value"))
     # Spark lists the new files with a task for each, up to 10,000; a few per core do.
     tasks = str(4 * spark.sparkContext.defaultParallelism)
-    with _setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
         _file_sink(published, run, trigger)
     return spark.read.parquet(run.sink).select("file_name", "symbol", "bar_ts", *schemas.BAR_FIELDS)
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from barcast.operators.history import type_history
-from barcast.sources import files
+from barcast.sources import documents, files
 from barcast.sources.documents import append_documents, ensure_document_table, read_documents
 
 
@@ -43,6 +43,20 @@ def test_document_table_is_created_once_and_appended(spark, tmp_path):
     assert out.count() == 2
 
 
+def test_a_large_day_of_documents_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "BYTES_PER_TASK", 100_000, raising=False)
+    noise = F.rand(seed=1)
+    docs = spark.range(0, 40_000, 1, 8).select(
+        F.lit("AAA").alias("symbol"), F.lit("2025-06-02T10:00:00.000Z").alias("original_timestamp"),
+        F.lit("9q9hr").alias("location"), noise.alias("close"), noise.alias("prediction"),
+        F.lit("2025-06-02T10:05:00.000Z").alias("processing_timestamp"), F.lit(0.0).alias("difference"))
+    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    run = append_documents(docs, str(tmp_path / "stocks"))
+    assert len(list((tmp_path / "stocks" / f"run={run}" / "bar_date=2025-06-02").glob("*.parquet"))) > 2
+    assert read_documents(spark, str(tmp_path / "stocks"), run).count() == 40_000
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == target
+
+
 def test_landed_responses_read_with_file_names(spark, tmp_path):
     import json
     from barcast.operators.ingest import flatten_responses
