@@ -8,7 +8,6 @@ a quarter of the size of an array of longs and hashes natively in Spark.
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,48 +18,30 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from barcast.llm import vocabularies
 
-#: Texts whose words are looked up together.
+#: Texts whose ids or bytes a worker holds at once.
 TEXTS_AT_ONCE = 256
 
-_SPACE_IN_RUN = re.compile(r"\s | \s")
-
 
 class Encoder:
     """Encodes by the ranks in a file."""
 
     def __init__(self, ranks_path: str):
-        self._tokenizer = vocabularies.byte_level_tokenizer(ranks_path)
-        self._words = vocabularies.ChunkIds(self._tokenizer, before=" ")
+        self._ranks_path = ranks_path
+        self._encoding = vocabularies.rank_encoding(ranks_path)
         tokens = _token_bytes(ranks_path)
         self._lengths = np.zeros(max(tokens) + 1, np.int64)
         for rank, token in tokens.items():
             self._lengths[rank] = len(token)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each whole text.
-
-        No piece of the split pattern crosses a single space between two other
-        characters, so such texts are encoded word by word from memory. A
-        space inside a longer run of white space belongs to that run; texts
-        with one go to the tokenizer whole.
-        """
-        packed = [b""] * len(texts)
-        heads, words = {}, {}
-        for i, text in enumerate(texts):
-            if not text:
-                continue
-            if text[0] == " " or text[-1] == " " or _SPACE_IN_RUN.search(text):
-                heads[i] = text
-            else:
-                heads[i], *words[i] = text.split(" ")
-        encoded = self._tokenizer.encode_batch_fast(
-            list(heads.values()), add_special_tokens=False
-        )
-        for i, result in zip(heads, encoded, strict=True):
-            packed[i] = vocabularies.pack_ids(result.ids)
-        for i, rest in zip(words, self._words.pack(list(words.values())), strict=True):
-            packed[i] += rest
-        return packed
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a whole text."""
+        try:
+            return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        except ValueError:
+            # Runs of some hundred thousand spaces exceed the stack of its split
+            # pattern. The other tokenizer takes them but several times the memory.
+            whole = vocabularies.byte_level_tokenizer(self._ranks_path).encode(text, add_special_tokens=False)
+            return vocabularies.pack_ids(whole.ids)
 
     def character_spans(self, text: str, packed: bytes) -> tuple[bytes, bytes]:
         """Packed start and end (exclusive) of each token in characters.
@@ -92,6 +73,10 @@ def decode(packed: bytes, ranks_path: str) -> bytes:
     return b"".join(map(_token_bytes(ranks_path).__getitem__, ids))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+
+
 @functools.cache
 def _encoder(ranks_path: str) -> Encoder:
     return Encoder(ranks_path)
@@ -116,10 +101,9 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_path)
-        parts = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
-        for part in parts:
+        for part in _parts(batches):
             texts = part.column(1).to_pylist()
-            columns = [encoder.encode(texts)]
+            columns = [list(map(encoder.encode, texts))]
             if offsets:
                 spans = map(encoder.character_spans, texts, columns[0])
                 columns += [list(x) for x in zip(*spans, strict=True)] or [[], []]
@@ -142,7 +126,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             packed = batch.column(batch.schema.get_field_index("ids"))
             decoded = [
                 None if ids is None else decode(ids, ranks_path)

@@ -11,19 +11,15 @@ import functools
 import json
 import os
 import struct
-from itertools import chain
 
 import tiktoken
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-#: Distinct chunks of text whose ids a worker remembers in each generation.
-CACHE_ENTRIES = 100_000
-
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default ``$TOKENIZER_DIR``."""
@@ -119,53 +115,3 @@ def word_encoding(path: str) -> tiktoken.Encoding:
         if all(c in letters for c in token.removesuffix(mark)) and not token.startswith("<|")
     }
     return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-
-
-class ChunkIds:
-    """Ids of text chunks as packed little-endian uint32, remembered, for a
-    tokenizer with a byte-level vocabulary that keeps or lowers case.
-
-    A corpus repeats most of its words, so each is encoded about once per
-    worker. The memory has two generations: when the younger is full it
-    becomes the older, and what is asked for again moves back. This bounds the
-    memory and changes no result.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, before: str = ""):
-        self._tokenizer, self._before = tokenizer, before
-        # Latin letters alone are one piece that no normaliser changes, so the
-        # merges apply to their bytes directly.
-        self._merges = Tokenizer.from_str(tokenizer.to_str())
-        self._merges.normalizer = normalizers.Sequence([])
-        self._merges.pre_tokenizer = pre_tokenizers.Sequence([])
-        self._letters = dict(enumerate(byte_letters()))
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-
-    def pack(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each text's chunks, one after another."""
-        if len(self._young) > CACHE_ENTRIES:
-            self._old, self._young = self._young, {}
-        self._learn(set(chain.from_iterable(texts)).difference(self._young))
-        known = self._young.__getitem__
-        return [b"".join(map(known, chunks)) for chunks in texts]
-
-    def _learn(self, chunks: set[str]) -> None:
-        words, others = [], []
-        for chunk in chunks:
-            if (ids := self._old.get(chunk)) is not None:
-                self._young[chunk] = ids
-            elif chunk.isalpha() and max(chunk) < "\u0250":
-                words.append(chunk)
-            else:
-                others.append(chunk)
-        spelled = [
-            (self._before + word).encode().decode("latin-1").translate(self._letters)
-            for word in words
-        ]
-        texts = [self._before + chunk for chunk in others]
-        for new, results in (
-            (words, self._merges.encode_batch_fast(spelled, add_special_tokens=False)),
-            (others, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)),
-        ):
-            self._young.update(zip(new, (pack_ids(r.ids) for r in results), strict=True))

@@ -1,6 +1,8 @@
 """Tokenisation, packing and token counts against plain versions."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -46,6 +48,23 @@ def test_byte_bpe_equals_plain_encoding_and_round_trips(spark):
         assert sorted(set(covered)) == list(range(len(text)))
 
 
+def test_byte_bpe_takes_little_memory_and_any_run_of_spaces():
+    """In a process of its own, as other tests load tokenizers too."""
+    code = """
+import psutil
+from barcast.llm import byte_bpe, vocabularies
+path = vocabularies.vocabulary_path("byte_bpe_multi_50k.tiktoken")
+before = psutil.Process().memory_info().rss
+encoder = byte_bpe.Encoder(path)
+texts = [" ".join(f"w{i * j:x}" for j in range(100)) for i in range(3000)]
+assert all(byte_bpe.decode(encoder.encode(text), path).decode() == text for text in texts)
+assert psutil.Process().memory_info().rss - before < 100 << 20
+text = "a" + " " * 1_000_000 + "b"
+assert byte_bpe.decode(encoder.encode(text), path).decode() == text
+"""
+    subprocess.run([sys.executable, "-c", code], check=True)
+
+
 def test_word_encoder_equals_the_tokenizer():
     path = vocabularies.vocabulary_path("word_bpe_49k.json")
     texts = [text or "" for text in ODD] + random_texts(2000)
