@@ -14,7 +14,8 @@ at least a threshold. No link is missed, and the work avoids most pairs:
    components. Entries are skipped by size and by position: what comes before the
    first shared shingle can't be shared, and the rest may be too short.
 
-Every link is checked on the whole sets.
+Pairs whose short sketches already differ too much are dropped; every link is
+checked on the whole sets.
 """
 
 from collections.abc import Iterator
@@ -34,8 +35,11 @@ LEAST_GAIN = 50
 #: Leaders that a set is compared with in one turn, and the share of the set's
 #: size (one in so many) whose lists must name each.
 LEADERS, NAMED_SHARE = 3, 16
-#: Groups of shingles, by the first 16 bits of their hash, that are counted.
-COUNTED = 2**16
+#: Groups of shingles, by the first 18 bits of their hash, that are counted.
+COUNTED_BITS = 18
+COUNTED = 2**COUNTED_BITS
+#: Bits of a set's sketch.
+SKETCH_BITS = 1024
 
 
 def listed(size: int, percent: int) -> int:
@@ -43,6 +47,15 @@ def listed(size: int, percent: int) -> int:
     return size + percent * size // -100 + 1 if size else 0
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether each of :data:`SKETCH_BITS` groups holds an odd number of a set's hashes.
+
+    A hash that only one of two sets has changes one bit, so the sets differ in at
+    least as many hashes as their sketches do in bits."""
+    groups = (hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(groups, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple]:
     for batch in batches:
         for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
@@ -60,14 +73,14 @@ def _rare_first(docs: DataFrame, text_column: str) -> np.ndarray:
         total = np.zeros(COUNTED, np.int64)
         for _, texts in _batches(batches, 0):
             hashes = np.concatenate(shingle_sets(texts))
-            total += np.bincount((hashes >> np.uint64(48)).astype(np.int64), minlength=COUNTED)
+            total += np.bincount((hashes >> np.uint64(64 - COUNTED_BITS)).astype(np.int64), minlength=COUNTED)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["part", "n"])
 
     counted = docs.select(text_column).mapInArrow(count, "part long, n long")
     total = np.zeros(COUNTED, np.int64)
-    for part, n in counted.groupBy("part").agg(F.sum("n")).collect():
-        total[part] = n
+    found = counted.groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    total[found["part"].to_numpy()] = found["n"].to_numpy()
     ranks = np.empty(COUNTED, np.uint64)
     ranks[np.argsort(total, kind="stable")] = np.arange(COUNTED, dtype=np.uint64)
     return ranks
@@ -77,7 +90,7 @@ def _sets(
     docs: DataFrame, id_column: str, text_column: str, order: np.ndarray, percent: int | None = None
 ) -> DataFrame:
     """Per text its number of shingles, the hash of the set, and either the
-    shingles it is listed under (with ``percent``) or all (packed)."""
+    shingles it is listed under and the sketch (with ``percent``) or all (packed)."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _batches(batches, 1):
@@ -88,27 +101,42 @@ def _sets(
                 else None
                 for s in sets
             ]
-            last = (
-                pa.array([s.tobytes() for s in sets], pa.binary())
-                if percent is None
-                else pa.array(
-                    [s[: listed(len(s), percent)].view(np.int64) for s in sets], pa.list_(pa.int64())
-                )
-            )
+            if percent is None:
+                last = {"hashes": pa.array([s.tobytes() for s in sets], pa.binary())}
+            else:
+                keys = [s[: listed(len(s), percent)].view(np.int64) for s in sets]
+                last = {
+                    "keys": pa.array(keys, pa.list_(pa.int64())),
+                    "sketch": pa.array(map(sketch, sets), pa.list_(pa.int64())),
+                }
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(whole, pa.int64()), last],
-                names=["id", "n_shingles", "set_id", "hashes" if percent is None else "keys"],
+                [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(whole, pa.int64()), *last.values()],
+                names=["id", "n_shingles", "set_id", *last],
             )
 
     kept = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = kept.schema["id"].dataType.simpleString()
-    last = "hashes binary" if percent is None else "keys array<long>"
+    last = "hashes binary" if percent is None else "keys array<long>, sketch array<long>"
     return kept.mapInArrow(build, f"id {kind}, n_shingles long, set_id long, {last}")
 
 
-def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame, order: np.ndarray, percent: int) -> DataFrame:
+def close_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sketches (``set_id``, ``n``, ``sketch``) don't
+    rule out that the sets reach the threshold."""
+    one = sketches.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+    other = sketches.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    apart = F.lit(0)
+    for i in range(SKETCH_BITS // 64):
+        apart = apart + F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]))
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(one, "a").join(other, (F.col("b") == F.col("set_b")) & close).select("a", "b")
+
+
+def _linked(
+    candidates: DataFrame, sketches: DataFrame, members: DataFrame, texts: DataFrame, order: np.ndarray, percent: int
+) -> DataFrame:
     """Stores the pairs (``a``, ``b``) whose sets reach the threshold. Whole sets are
-    only made for the texts in pairs, one for each set."""
+    only made for the texts in close pairs, one for each set."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,6 +148,7 @@ def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame, order: np.nd
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = store(close_pairs(candidates, sketches, percent), "close-pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     one_text = members.join(paired, "set_id").groupBy("set_id").agg(F.min("text_id").alias("text_id"))
     # As a table its size is known, so Spark shuffles all texts only if the ids don't fit.
@@ -128,9 +157,9 @@ def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame, order: np.nd
     sets = store(_sets(one_each, "text_id", "text", order), "shingle-sets")
     one = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("hashes_a"))
     other = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("hashes_b"))
-    compared = pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "hashes_a", "hashes_b")
+    compared = pairs.join(one, "a").join(other, "b").select("a", "b", "hashes_a", "hashes_b")
     links = store(compared.mapInArrow(check, "a long, b long"), "links")
-    discard(sets, wanted)
+    discard(sets, wanted, pairs)
     return links
 
 
@@ -141,8 +170,19 @@ def _may_link(n: Column, place: Column, other_n: Column, other_place: Column, pe
     return (100 + percent) * most >= percent * (n + other_n)
 
 
-def _with_component(lists: DataFrame, links: DataFrame) -> DataFrame:
-    found = components(links).withColumnRenamed("id", "set_id")
+def _joined(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components after more links; of the earlier ones only the components are needed."""
+    if groups is None:
+        found = components(links)
+    else:
+        found = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+        discard(groups)
+    discard(links)
+    return found
+
+
+def _with_component(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    found = groups.withColumnRenamed("id", "set_id")
     return lists.drop("component").join(found, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
@@ -237,30 +277,35 @@ def similar_documents(
     distinct = store(
         indexed.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.first("n_shingles").cast("int").alias("n"), F.first("keys").alias("keys")),
+        .agg(
+            F.first("n_shingles").cast("int").alias("n"),
+            F.first("keys").alias("keys"),
+            F.first("sketch").alias("sketch"),
+        ),
         "distinct-sets",
     )
     discard(indexed)
     keys = distinct.select("set_id", "n", F.posexplode("keys").alias("place", "key"))
     shared = store(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key"), "shared-keys")
     lists = store(keys.join(shared, "key").withColumn("component", F.col("set_id")), "lists")
+    sketches = store(distinct.select("set_id", "n", "sketch"), "sketches")
     discard(distinct, shared)
 
-    links, turn, many = None, 0, True
+    groups, turn, many = None, 0, True
     while many:
         candidates = store(_leaders(_open_lists(lists, turn), percent), "candidates")
-        new = _linked(candidates, members, texts, order, percent)
-        links = new if links is None else links.union(new)
-        moved = store(_with_component(lists, links), "lists")
+        new = _linked(candidates, sketches, members, texts, order, percent)
         turn, many = turn + 1, new.count() * LEAST_GAIN > candidates.count()
+        groups = _joined(groups, new)
+        moved = store(_with_component(lists, groups), "lists")
         discard(lists, candidates)
         lists = moved
 
     across = store(_across(_open_lists(lists), percent), "candidates")
-    links = links.union(_linked(across, members, texts, order, percent))
-    discard(lists, across)
+    groups = _joined(groups, _linked(across, sketches, members, texts, order, percent))
+    discard(lists, across, sketches)
 
-    found = components(links).select(F.col("id").alias("set_id"), F.col("component").alias("group"))
+    found = groups.select(F.col("id").alias("set_id"), F.col("component").alias("group"))
     grouped = members.select("id", "n_shingles", "set_id").join(found, "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id")
     )

@@ -28,10 +28,11 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 def in_order(hashes: np.ndarray, order: np.ndarray | None) -> np.ndarray:
     """Hashes renamed so that they sort by ``order``, which gives each value of
-    their first 16 bits its rank."""
+    their first bits its rank; its length is a power of two."""
     if order is None:
         return hashes
-    return order[hashes >> np.uint64(48)] << np.uint64(48) | hashes & np.uint64(2**48 - 1)
+    rest = np.uint64(65 - len(order).bit_length())
+    return order[hashes >> rest] << rest | hashes & ((np.uint64(1) << rest) - np.uint64(1))
 
 
 def shingle_sets(texts: list[bytes], order: np.ndarray | None = None) -> list[np.ndarray]:

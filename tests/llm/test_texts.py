@@ -127,6 +127,19 @@ def test_similar_documents_equal_comparing_all_pairs(spark):
     assert [(row.n_shingles, row.component_id) for row in rows] == _groups(texts)
 
 
+def test_sketches_keep_every_link_and_drop_most_other_pairs(spark):
+    random = np.random.default_rng(7)
+    base = random.integers(0, 2**63, 400, np.uint64)
+    # Variants of one set with more and more other members; half of them don't link with it.
+    sets = [np.append(base[changed:], random.integers(0, 2**63, changed, np.uint64)) for changed in range(0, 114)]
+    sketches = [(i, len(s), jaccard.sketch(s).tolist()) for i, s in enumerate(sets)]
+    pairs = spark.createDataFrame([(0, i) for i in range(1, len(sets))], "a long, b long")
+    sketches = spark.createDataFrame(sketches, "set_id long, n int, sketch array<long>")
+    close = {row.b for row in jaccard.close_pairs(pairs, sketches, 75).collect()}
+    linked = {i for i in range(1, len(sets)) if 100 * (400 - i) >= 75 * (400 + i)}
+    assert linked <= close and len(close - linked) < 25
+
+
 def test_texts_without_an_id_link_others(spark):
     words = [f"word{i}" for i in range(44)]
     ends = words[:40], words[2:42], words[4:]  # the first and the last don't link
