@@ -6,13 +6,15 @@ at least a threshold. No link is missed, and the work avoids most pairs:
 1. Every set is sorted in one order, rare shingles first. Two similar sets share
    a shingle within their first ones, so only those are listed, and a line or
    passage that many texts share is hardly ever among them.
-2. Equal sets are one entry of a list. Each set first compares itself with the
+2. Equal sets are one entry of a list, and lists of the same sets are one list. Each set first compares itself with the
    leaders that most of its lists name. Links join sets to components, and a list
    whose entries are all in one component is skipped as a whole: the answers of
    its sets follow from those known.
 3. The sets in lists that still meet several components are compared across
    components. Entries are skipped by size and by position: what comes before the
-   first shared shingle can't be shared, and the rest may be too short.
+   first shared shingle can't be shared, and the rest may be too short. Long lists
+   are cut into blocks, and whole blocks are compared with each other by sketches,
+   so that only pairs that may link become rows.
 
 Pairs whose short sketches already differ too much are dropped; every link is
 checked on the whole sets.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.components import components
@@ -31,7 +33,7 @@ from barcast.llm.storage import discard, store
 
 TEXTS_AT_ONCE = 512
 #: Sets are compared with leaders for as long as one in so many finds a link.
-LEAST_GAIN = 50
+LEAST_GAIN = 10
 #: Leaders that a set is compared with in one turn, and the share of the set's
 #: size (one in so many) whose lists must name each.
 LEADERS, NAMED_SHARE = 3, 16
@@ -40,6 +42,13 @@ COUNTED_BITS = 18
 COUNTED = 2**COUNTED_BITS
 #: Bits of a set's sketch.
 SKETCH_BITS = 1024
+#: Entries of a list whose pairs are made by a plain join; longer lists are cut into
+#: blocks of about so many, and each task takes at most so many against all others.
+SHORT_LIST, BLOCK, SLICE = 16, 256, 4096
+
+
+#: Two entries of a list that may link, and the list's weight.
+MET = ["set_id", "other_id", "n", "other_n", "place", "other_place", "weight"]
 
 
 def listed(size: int, percent: int) -> int:
@@ -163,10 +172,11 @@ def _linked(
     return links
 
 
-def _may_link(n: Column, place: Column, other_n: Column, other_place: Column, percent: int) -> Column:
+def _may_link(n, place, other_n, other_place, percent: int, least=F.least):
     """Whether two sets can reach the threshold when they share the shingles at
-    two places, the most of those before and all of those after."""
-    most = F.least(place, other_place) + F.least(n - place, other_n - other_place)
+    two places, the most of those before and all of those after. Takes columns, or
+    arrays with numpy's ``least``. Never true for sets of too different sizes."""
+    most = least(place, other_place) + least(n - place, other_n - other_place)
     return (100 + percent) * most >= percent * (n + other_n)
 
 
@@ -188,6 +198,20 @@ def _with_component(lists: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def _without_repeats(lists: DataFrame) -> DataFrame:
+    """One list, that of the first shingle, for all with the same sets; ``weight`` is
+    their number and ``entries`` the number of sets. Texts that share a passage would
+    otherwise meet again at each of its shingles."""
+    first = F.min(F.struct(F.col("key") < 0, "key"))  # the sets are in unsigned order
+    kept = (
+        lists.groupBy("key")
+        .agg(F.count("*").alias("entries"), F.bit_xor(F.xxhash64("set_id")).alias("sets"))
+        .groupBy("entries", "sets")
+        .agg(first["key"].alias("key"), F.count("*").alias("weight"))
+    )
+    return lists.join(kept.select("key", "entries", "weight"), "key")
+
+
 def _open_lists(lists: DataFrame, turn: int = 0) -> DataFrame:
     """Entries of the lists that still meet more than one component, with the
     list's ``leader``, another one at each turn."""
@@ -213,7 +237,7 @@ def _leaders(lists: DataFrame, percent: int) -> DataFrame:
     named = (
         lists.where((F.col("component") != F.col("leader.component")) & possible)
         .groupBy("set_id", "n", F.col("leader.set_id").alias("leader"))
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .where(F.col("count") * NAMED_SHARE >= F.col("n"))
         .groupBy(F.col("set_id").alias("a"))
         .agg(F.sort_array(F.collect_list(F.struct("count", "leader")), False).alias("named"))
@@ -223,19 +247,71 @@ def _leaders(lists: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _across(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different components that share a list and may link."""
-    one = lists.select("key", "set_id", "n", "place", "component")
-    other = one.toDF("key", "other_id", "other_n", "other_place", "other_component")
-    n, other_n = F.col("n"), F.col("other_n")
-    met = one.join(
-        other,
-        (one["key"] == other["key"])
-        & (F.col("set_id") < F.col("other_id"))
+def _met_in_short(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of entries of different components that may link, for short lists."""
+    one = lists.select("key", "weight", "set_id", "n", "place", "component")
+    other = lists.select("key", "set_id", "n", "place", "component").toDF(
+        "key", "other_id", "other_n", "other_place", "other_component"
+    )
+    return one.join(other, "key").where(
+        (F.col("set_id") < F.col("other_id"))
         & (F.col("component") != F.col("other_component"))
-        & (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
-        & _may_link(n, F.col("place"), other_n, F.col("other_place"), percent),
+        & _may_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent)
+    ).select(*MET)
+
+
+def _met_in_long(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """:func:`_met_in_short` for lists of any length, without pairs that sketches rule out.
+
+    A list is cut by the sets' sizes and, as ids are hashes, evenly by their ids."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for weight, *blocks in zip(*batch.columns, strict=True):
+                (a, n, place, group, bits), (b, other_n, other_place, other_group, other_bits) = map(_columns, blocks)
+                i, j = np.nonzero(
+                    (a[:, None] < b)
+                    & (group[:, None] != other_group)
+                    & _may_link(n[:, None], place[:, None], other_n, other_place, percent, np.minimum)
+                )
+                apart = np.bitwise_count(bits[i] ^ other_bits[j]).sum(axis=1, dtype=np.int64)
+                close = (100 + percent) * apart <= (100 - percent) * (n[i] + other_n[j])
+                i, j = i[close], j[close]
+                met = a[i], b[j], n[i], other_n[j], place[i], other_place[j], np.full(len(i), weight.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(values) for values in met], names=MET)
+
+    part = F.shiftright((F.shiftright("set_id", 40) + 2**23) * F.ceil(F.col("entries") / BLOCK), 24)
+    size = F.when(F.col("entries") > BLOCK, F.floor(2 * F.log2("n"))).otherwise(0)
+    entry = F.struct("set_id", F.col("n").cast("long"), F.col("place").cast("long"), "component", "sketch")
+    blocks = (
+        lists.join(sketches.select("set_id", "sketch"), "set_id")
+        .groupBy("key", "weight", F.ceil(F.col("entries") / SLICE).alias("slices"), part.alias("part"), size.alias("size"))
+        .agg(F.collect_list(entry).alias("block"), F.min("n").alias("least"), F.max("n").alias("most"))
     )
+    one = blocks.withColumn("slice", F.col("part") % F.col("slices"))
+    other = blocks.select(
+        "key",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
+        *(F.col(name).alias(f"other_{name}") for name in ("part", "block", "least", "most")),
+    )
+    pairs = one.join(other, ["key", "slice"]).where(
+        (F.col("part") <= F.col("other_part"))
+        & (100 * F.col("most") >= percent * F.col("other_least"))
+        & (100 * F.col("other_most") >= percent * F.col("least"))
+    )
+    return pairs.select("weight", "block", "other_block").mapInArrow(compare, ", ".join(f"{name} long" for name in MET))
+
+
+def _columns(block: pa.ListScalar) -> list[np.ndarray]:
+    *numbers, sketches = block.values.flatten()
+    return [*(values.to_numpy() for values in numbers), sketches.flatten().to_numpy().view(np.uint64).reshape(len(sketches), -1)]
+
+
+def _across(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different components that share a list and may link."""
+    short = F.col("entries") <= SHORT_LIST
+    met = _met_in_short(lists.where(short), percent).union(_met_in_long(lists.where(~short), sketches, percent))
+    n, other_n = F.col("n"), F.col("other_n")
     # Nothing before the first shared shingle is shared, and of the listed ones
     # only those that were met; all that aren't listed may be.
     unlisted = F.ceil(F.greatest(n, other_n) * percent / 100) - 1
@@ -245,7 +321,7 @@ def _across(lists: DataFrame, percent: int) -> DataFrame:
         .agg(
             F.min("place").alias("first"),
             F.min("other_place").alias("other_first"),
-            F.count("*").alias("shared"),
+            F.sum("weight").alias("shared"),
         )
         .where((100 + percent) * most >= percent * (n + other_n))
         .select("a", "b")
@@ -287,9 +363,11 @@ def similar_documents(
     discard(indexed)
     keys = distinct.select("set_id", "n", F.posexplode("keys").alias("place", "key"))
     shared = store(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key"), "shared-keys")
-    lists = store(keys.join(shared, "key").withColumn("component", F.col("set_id")), "lists")
+    repeated = store(keys.join(shared, "key"), "repeated-lists")
     sketches = store(distinct.select("set_id", "n", "sketch"), "sketches")
     discard(distinct, shared)
+    lists = store(_without_repeats(repeated).withColumn("component", F.col("set_id")), "lists")
+    discard(repeated)
 
     groups, turn, many = None, 0, True
     while many:
@@ -301,7 +379,7 @@ def similar_documents(
         discard(lists, candidates)
         lists = moved
 
-    across = store(_across(_open_lists(lists), percent), "candidates")
+    across = store(_across(_open_lists(lists), sketches, percent), "candidates")
     groups = _joined(groups, _linked(across, sketches, members, texts, order, percent))
     discard(lists, across, sketches)
 

@@ -127,6 +127,37 @@ def test_similar_documents_equal_comparing_all_pairs(spark):
     assert [(row.n_shingles, row.component_id) for row in rows] == _groups(texts)
 
 
+def test_many_unlike_variants_of_a_text_make_few_candidates(spark, monkeypatch):
+    for name, value in (("SHORT_LIST", 4), ("BLOCK", 16), ("SLICE", 32), ("LEAST_GAIN", 0)):
+        monkeypatch.setattr(jaccard, name, value)
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(120):  # most don't link with any other
+        copy = list(base[: 150 - i % 7])
+        for _ in range(3 if i % 4 == 0 else 11):
+            copy[draw.randrange(len(copy))] = f"v{draw.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    candidates, across = [], jaccard._across
+
+    def counted(*arguments):
+        found = across(*arguments)
+        candidates.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard, "_across", counted)
+    rows = jaccard.similar_documents(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.n_shingles, row.component_id) for row in rows] == _groups(texts)
+    assert len({row.component_id for row in rows}) > 60 and candidates[0] < 500
+
+
+def test_lists_of_the_same_sets_become_the_first_of_them(spark):
+    rows = [(key, one) for key, sets in ((-5, (1, 2)), (7, (1, 2)), (9, (2, 1)), (8, (1, 3))) for one in sets]
+    kept = jaccard._without_repeats(spark.createDataFrame(rows, "key long, set_id long"))
+    found = {(r.key, r.set_id, r.entries, r.weight) for r in kept.collect()}
+    assert found == {(7, 1, 2, 3), (7, 2, 2, 3), (8, 1, 2, 1), (8, 3, 2, 1)}
+
+
 def test_sketches_keep_every_link_and_drop_most_other_pairs(spark):
     random = np.random.default_rng(7)
     base = random.integers(0, 2**63, 400, np.uint64)
